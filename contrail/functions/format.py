@@ -48,7 +48,7 @@ def round_half_even_decimal(c, scale: int = 4, precision: int = 18) -> Column:
 def clock_text(c) -> Column:
     """HHMM clock value as text zero-padded to at least four digits (`0705`)."""
     c = _col(c)
-    return F.format_string("%04d", c)
+    return F.when(c.isNotNull(), F.format_string("%04d", c))
 
 
 def quoted_csv_value(c) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans import rankings
+from contrail.plans import cleaning, delays, itineraries, rankings
 
 ORACLE_JOBS = {
     "busiest_airports": rankings.busiest_airports,
@@ -16,4 +16,29 @@ ORACLE_JOBS = {
     "destinations_by_airport": rankings.destinations_by_airport,
     "carriers_by_airport_unfiltered": rankings.carriers_by_airport_unfiltered,
     "destinations_by_airport_unfiltered": rankings.destinations_by_airport_unfiltered,
+    "daily_carrier_mean_delay": delays.daily_carrier_mean_delay,
+    "monthly_route_mean_delay": delays.monthly_route_mean_delay,
+    "day_of_week_delays": delays.day_of_week_delays,
+    "departure_hour_delays": delays.departure_hour_delays,
+    "delay_histogram": delays.delay_histogram,
+    "route_delay_totals": delays.route_delay_totals,
+    "min_arrival_delay_per_route_day": delays.min_arrival_delay_per_route_day,
+    "airport_mean_delays": delays.airport_mean_delays,
+    "carrier_airport_coverage": delays.carrier_airport_coverage,
+    "missing_delay_summary": delays.missing_delay_summary,
+    "carrier_means_by_airport": delays.carrier_means_by_airport,
+    "delay_outliers": delays.delay_outliers,
+    "arr_delay_regression_by_carrier": delays.arr_delay_regression_by_carrier,
+    "two_leg_itineraries": itineraries.two_leg_itineraries,
+    "best_flights_per_route_day": itineraries.best_flights_per_route_day,
+    "itinerary_lookup": itineraries.itinerary_lookup,
+    "best_two_leg_trip": itineraries.best_two_leg_trip,
+    "clean_flights": cleaning.clean_flights,
+    "clean_flights_text": cleaning.clean_flights_text,
+    "raw_export_profile": cleaning.raw_export_profile,
+    "parse_flight_files": cleaning.parse_flight_files,
+    "flight_file_validation": cleaning.flight_file_validation,
+    "export_flights_text": cleaning.export_flights_text,
+    "write_flights_by_year": cleaning.write_flights_by_year,
+    "decode_flight_messages": cleaning.decode_flight_messages,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans import cleaning, delays, itineraries, rankings
+from contrail.plans import cleaning, delays, itineraries, messages, rankings, serving
 
 ORACLE_JOBS = {
     "busiest_airports": rankings.busiest_airports,
@@ -41,4 +41,13 @@ ORACLE_JOBS = {
     "export_flights_text": cleaning.export_flights_text,
     "write_flights_by_year": cleaning.write_flights_by_year,
     "decode_flight_messages": cleaning.decode_flight_messages,
+    "late_message_report": messages.late_message_report,
+    "airport_leaderboard_lines": messages.airport_leaderboard_lines,
+    "carrier_leaderboard_lines": messages.carrier_leaderboard_lines,
+    "load_carrier_rankings": serving.load_carrier_rankings,
+    "load_destination_rankings": serving.load_destination_rankings,
+    "carrier_rank_inserts": serving.carrier_rank_inserts,
+    "destination_rank_inserts": serving.destination_rank_inserts,
+    "ranking_dump_text": serving.ranking_dump_text,
+    "ranking_changes": serving.ranking_changes,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contrail.plans import cleaning, delays, itineraries, messages, rankings, serving
+from contrail.streaming import queries as streams
 
 ORACLE_JOBS = {
     "busiest_airports": rankings.busiest_airports,
@@ -50,4 +51,14 @@ ORACLE_JOBS = {
     "destination_rank_inserts": serving.destination_rank_inserts,
     "ranking_dump_text": serving.ranking_dump_text,
     "ranking_changes": serving.ranking_changes,
+    "busiest_airports_stream": streams.busiest_airports_stream,
+    "airport_traffic_stream": streams.airport_traffic_stream,
+    "carrier_rank_stream": streams.carrier_rank_stream,
+    "carriers_by_airport_stream": streams.carriers_by_airport_stream,
+    "destinations_by_airport_stream": streams.destinations_by_airport_stream,
+    "route_mean_delay_stream": streams.route_mean_delay_stream,
+    "route_delay_totals_stream": streams.route_delay_totals_stream,
+    "daily_airport_departures_stream": streams.daily_airport_departures_stream,
+    "dedup_flight_messages_stream": streams.dedup_flight_messages_stream,
+    "ingest_flight_stream": streams.ingest_flight_stream,
 }

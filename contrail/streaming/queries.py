@@ -118,3 +118,37 @@ def airport_heavy_hitters_approx(spark: SparkSession, folder: str, share: float
     hitters = heavy_hitters(summary, total, share, DEFAULT_CAPACITY)
     return hitters.select(F.col("item").alias("airport"),
                           F.floor("estimate").cast("long").alias("estimated_flights"))
+
+
+def flight_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Flight text files of a folder (searched recursively) as a stream of `line` and `fields`.
+
+    The file source remembers the files it has read in the query checkpoint, so a
+    file is read once even across restarts.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return jobs.text_lines(reader.text(folder))
+
+
+def busiest_airports_from_files(spark: SparkSession, text_folder: str) -> DataFrame:
+    """Running top 10 airports over a folder of flight text files read as a stream."""
+    lines = flight_text_stream(spark, text_folder)
+    out = _run(spark, "busiest_airports_file_stream",
+               lambda o: jobs.start_busiest_airports(lines, o, jobs.ONCE))
+    return latest_snapshot(spark, f"{out}/result")
+
+
+def busiest_airports_from_both(spark: SparkSession, folder: str, text_folder: str) -> DataFrame:
+    """Running top 10 airports over the message stream and the flight text file stream together.
+
+    The two sources are separate streams, each read once in full; their lines are
+    unioned as a bag, so a flight present in both counts twice.
+    """
+    from_messages = message_lines(message_stream(spark, folder)).select("line", "fields")
+    from_files = flight_text_stream(spark, text_folder).select("line", "fields")
+    lines = from_messages.unionByName(from_files)
+    out = _run(spark, "busiest_airports_union_stream",
+               lambda o: jobs.start_busiest_airports(lines, o, jobs.ONCE))
+    return latest_snapshot(spark, f"{out}/result")

@@ -40,13 +40,15 @@ def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeli
 
     Codes unseen in training map to an extra "unknown" slot instead of failing.
     """
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer over all columns fits every vocabulary in a single pass.
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, seed: int = 7):
@@ -58,7 +60,10 @@ def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, see
     """
     examples = late_arrival_examples(flights)
     train, test = examples.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    train = train.persist()
     model = late_arrival_pipeline().fit(train)
+    train_rows = train.count()
+    train.unpersist()
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
@@ -67,7 +72,8 @@ def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, see
         F.avg("label").alias("late_share"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
     metrics = stats.select(
-        F.lit(train.count()).alias("train_rows"), "test_rows", "late_share",
+        F.lit(model.stages[-1].summary.totalIterations).alias("iterations"),
+        F.lit(train_rows).alias("train_rows"), "test_rows", "late_share",
         F.lit(auc).alias("auc"), "accuracy",
         F.greatest(F.col("late_share"), 1 - F.col("late_share")).alias("majority_accuracy"))
     return model, metrics

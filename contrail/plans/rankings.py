@@ -173,6 +173,33 @@ def destinations_by_airport_unfiltered(spark: SparkSession, folder: str, k: int
     return rank_by_airport(_flight_files(spark, folder), "destination", k, unfiltered=True)
 
 
+# Missing-value policies for rankings over the typed table:
+#   complete - a row counts only when all ten columns are present;
+#   measure  - a row counts when the ranked delay is present;
+#   keep     - every row counts; a member without any delay has a NULL mean and ranks first.
+POLICIES = ("complete", "measure", "keep")
+TABLE_MEMBERS = {"carrier": "airline", "destination": "dest"}
+
+
+def rank_flights_by_airport(flights: DataFrame, member: str, policy: str = "measure",
+                            k: int = RANK_SIZE, delay: str = "dep_delay") -> DataFrame:
+    """Per origin airport of the typed table, up to k carriers or destinations by mean delay.
+
+    `policy` chooses which rows count (see POLICIES); ties, NULL means included,
+    are broken by code.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"policy must be one of {POLICIES}, not {policy!r}")
+    rows = complete_rows(flights) if policy == "complete" else flights
+    if policy == "measure":
+        rows = rows.where(F.col(delay).isNotNull())
+    rows = rows.select(F.col("origin").alias("airport"), F.col(TABLE_MEMBERS[member]).alias("member"), delay) \
+        .where(F.col("airport").isNotNull() & F.col("member").isNotNull())
+    means = mean_by_key(rows, ["airport", "member"], delay, "mean")
+    order = [F.col("mean").asc_nulls_first(), F.col("member").asc()]
+    return ranked_members(means, ["airport"], "member", order, k, RANK_COLUMNS[member])
+
+
 def ranking_dump_lines(ranking: DataFrame, rank_col: str) -> DataFrame:
     """Render rankings as dump lines `(ABC,{(X1),(Y2)})`."""
     codes = F.array_join(F.transform(rank_col, lambda c: F.concat(F.lit("("), c, F.lit(")"))), ",")

@@ -8,7 +8,7 @@ carriers, 3 for destination airports).  Lines without an airport are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Leftmost "three capitals and a comma", and the text after that comma.
@@ -30,3 +30,9 @@ def parse_ranking_lines(lines: DataFrame, width: int, line_col: str = "line") ->
 def dump_lines(dumps: DataFrame, kind: str) -> DataFrame:
     """Ranking dump rows of one kind (`carrier` or `destination`), parsed."""
     return parse_ranking_lines(dumps.where(F.col("kind") == kind), CODE_WIDTH[kind])
+
+
+def read_ranking_text(spark: SparkSession, paths: str | list[str], width: int) -> DataFrame:
+    """Read exported ranking text files and parse their lines (path, line, airport, codes)."""
+    lines = spark.read.text(paths).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    return parse_ranking_lines(lines, width)

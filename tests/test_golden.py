@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from contrail.plans import itineraries, rankings
 from contrail.plans.rankings import rank_by_airport
 from contrail.schema import FLIGHT_TABLE_SCHEMA
+from contrail.sources.rank_dumps import read_ranking_text
 
 # Made-up flights: day, date, carrier, number, origin, dest, dep time, dep delay, arr time, arr delay.
 GOLDEN_LINES = [
@@ -116,3 +117,22 @@ def test_three_leg_chain(spark, flights):
     got = itineraries.multi_leg_trips(flights.unionByName(extra)).collect()
     assert sorted((r.via1, r.via2, r.dest, r.leg1_flight_num, r.total_arr_delay) for r in got) == [
         ("JFK", "ORD", "SFO", 2, -1.0), ("JFK", "ORD", "SFO", 3, -1.0)]
+
+
+@pytest.mark.parametrize("policy,ord_rank", [
+    ("complete", ["UA", "DL", "AA"]),
+    ("measure", ["DL", "AA", "UA"]),
+    ("keep", ["WN", "DL", "AA", "UA"]),
+])
+def test_typed_rankings_by_policy(flights, policy, ord_rank):
+    got = {r.airport: r.carrier_rank for r in rankings.rank_flights_by_airport(flights, "carrier", policy).collect()}
+    assert got["ORD"] == ord_rank
+    assert got["JFK"] == ["DL", "UA", "AA"]
+
+
+def test_ranking_text_files(spark, tmp_path):
+    # Made-up ranking dump text, including a log line without an airport.
+    path = tmp_path / "part-00000"
+    path.write_text("(ORD,{(UA),(9E),(PA (1))})\nWARN something\n(JFK,{})\n")
+    got = {r.airport: r.codes for r in read_ranking_text(spark, str(path), 2).collect()}
+    assert got == {"ORD": ["UA", "9E", "PA"], "JFK": []}

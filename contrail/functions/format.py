@@ -32,9 +32,10 @@ def fixed_decimals_text(c, scale: int) -> Column:
     pattern = "0." + "0" * scale
     unit = "0." + "0" * (scale - 1) + "1"
     small = F.abs(c) < float(Decimal(1).scaleb(-scale))
+    # Negative values that round to zero keep their sign, as printf-style formatting does.
     near = F.when(F.abs(c) >= _half_unit_threshold(scale),
                   F.when(c < 0, F.lit("-" + unit)).otherwise(F.lit(unit))) \
-        .otherwise(F.lit(pattern))
+        .otherwise(F.when(c < 0, F.lit("-" + pattern)).otherwise(F.lit(pattern)))
     return F.when(c.isNull(), F.lit(None).cast("string")) \
         .when(small, near) \
         .otherwise(F.call_function("format_number", c, F.lit(pattern)))

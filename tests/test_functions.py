@@ -79,3 +79,11 @@ def test_decimal_column(spark):
     df = spark.createDataFrame([(1.0 / 32,), (1.0 / 160,), (-7.5,), (None,)], "x double")
     got = [r.d for r in df.select(round_half_even_decimal("x").alias("d")).collect()]
     assert got == [Decimal("0.0312"), Decimal("0.0063"), Decimal("-7.5000"), None]
+
+
+@pytest.mark.parametrize("places", [2, 4, 6])
+def test_rounding_text_keeps_sign_like_printf(spark, places):
+    values = [-0.004, -0.00004, -0.0000004, 0.004, -1.005, 2.675, 1e-9, -1e-9, 123456.125]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(fixed_decimals_text("x", places).alias("t")).collect()]
+    assert got == [f"%.{places}f" % v for v in values]

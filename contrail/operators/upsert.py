@@ -5,13 +5,23 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table after replacing rows of `current` by `updates` on `keys`.
 
     Rows of `current` whose key is not updated are kept unchanged.  Applying the
-    same updates twice gives the same table.  `updates` must hold one row per key.
+    same updates twice gives the same table.  `updates` must hold one row per key
+    and the columns of `current`.  One full outer join on the keys reads each
+    side once.
     """
-    kept = current.join(updates.select(*keys), list(keys), "left_anti")
-    return updates.select(*current.columns).unionByName(kept)
+    keys = list(keys)
+    values = [c for c in current.columns if c not in keys]
+    old = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
+    new = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in values],
+                         F.lit(True).alias("_updated"))
+    both = old.join(new, keys, "full_outer")
+    updated = F.coalesce(F.col("_updated"), F.lit(False))
+    return both.select(*keys, *[F.when(updated, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c)
+                                for c in values])

@@ -18,7 +18,8 @@ def named_flight_files(lines: DataFrame, prefix: str = FLIGHT_FILE_PREFIX) -> Da
 
     Other files in the same folder, such as summary files, are ignored.
     """
-    return lines.where(file_name("path").startswith(prefix))
+    # The plain substring test is implied by the name test and can be pushed to the scan.
+    return lines.where(F.col("path").contains(prefix) & file_name("path").startswith(prefix))
 
 
 def read_text_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:

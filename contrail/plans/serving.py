@@ -62,24 +62,30 @@ def insert_statements(dumps: DataFrame, kind: str, keyspace: str) -> DataFrame:
     return lines.select("path", "line_no", statement.alias("statement"))
 
 
-def write_statements(statements: DataFrame, out: str) -> None:
-    statements.select("statement").write.mode("errorifexists").text(out)
+def write_with_text(rows: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Write rows as Parquet under `<out>/rows` and their `text_col` as text files under
+    `<out>/text`; return the written rows.
+
+    The rows are computed once: the text files are written from the stored table.
+    """
+    rows.write.mode("errorifexists").parquet(f"{out}/rows")
+    stored = rows.sparkSession.read.parquet(f"{out}/rows")
+    stored.select(text_col).write.mode("errorifexists").text(f"{out}/text")
+    return stored
 
 
 def carrier_rank_inserts(spark: SparkSession, folder: str, keyspace: str = DEFAULT_KEYSPACE,
                          out: str | None = None) -> DataFrame:
     """Carrier ranking dump lines as CQL INSERT statements, also written as text files."""
     stmts = insert_statements(read_table(spark, folder, "rank_dumps"), "carrier", keyspace)
-    write_statements(stmts, out or new_work_dir(spark, "carrier_rank_inserts"))
-    return stmts
+    return write_with_text(stmts, "statement", out or new_work_dir(spark, "carrier_rank_inserts"))
 
 
 def destination_rank_inserts(spark: SparkSession, folder: str, keyspace: str = DEFAULT_KEYSPACE,
                              out: str | None = None) -> DataFrame:
     """Destination ranking dump lines as CQL INSERT statements, also written as text files."""
     stmts = insert_statements(read_table(spark, folder, "rank_dumps"), "destination", keyspace)
-    write_statements(stmts, out or new_work_dir(spark, "destination_rank_inserts"))
-    return stmts
+    return write_with_text(stmts, "statement", out or new_work_dir(spark, "destination_rank_inserts"))
 
 
 def merge_rankings(served: DataFrame, fresh: DataFrame, rank_col: str) -> DataFrame:
@@ -139,8 +145,6 @@ def ranking_dump_text(spark: SparkSession, folder: str, out: str | None = None)
     """The batch carrier ranking as dump lines `(ABC,{(X1),(Y2)})`, written as text."""
     ranking = rank_by_airport(read_table(spark, folder, "flight_files"), "carrier")
     lines = ranking_dump_lines(ranking, "carrier_rank")
-    out = out or new_work_dir(spark, "ranking_dump_text")
-    lines.select("line").write.mode("errorifexists").text(out)
-    return lines
+    return write_with_text(lines, "line", out or new_work_dir(spark, "ranking_dump_text"))
 
 

@@ -32,18 +32,27 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
 
-def _versions(spark: SparkSession, out: str) -> DataFrame | None:
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(out)
-    except Exception as err:  # the folder does not exist before the first batch
+        return spark.read.parquet(path)
+    except Exception as err:  # the folder does not exist (yet)
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
 
 
 def latest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The rows of the latest batch folder (optionally only batches before `before`)."""
-    versions = _versions(spark, out)
+    """The rows of the latest batch folder (optionally only batches before `before`).
+
+    Micro-batch ids are consecutive, so batch N first looks for version N-1
+    directly; only when that is missing (a first run, or a new output folder) are
+    the existing versions listed.
+    """
+    if before is not None and before > 0:
+        previous = _read_if_exists(spark, batch_path(out, before - 1))
+        if previous is not None:
+            return previous
+    versions = _read_if_exists(spark, out)
     if versions is None:
         return None
     if before is not None:

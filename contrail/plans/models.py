@@ -64,7 +64,7 @@ def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, see
     model = late_arrival_pipeline().fit(train)
     train_rows = train.count()
     train.unpersist()
-    scored = model.transform(test)
+    scored = model.transform(test).select("label", "rawPrediction", "prediction").persist()
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(
@@ -76,6 +76,9 @@ def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, see
         F.lit(train_rows).alias("train_rows"), "test_rows", "late_share",
         F.lit(auc).alias("auc"), "accuracy",
         F.greatest(F.col("late_share"), 1 - F.col("late_share")).alias("majority_accuracy"))
+    # The metrics are one row; keep them and release the scored rows.
+    metrics = metrics.sparkSession.createDataFrame(metrics.collect(), metrics.schema)
+    scored.unpersist()
     return model, metrics
 
 

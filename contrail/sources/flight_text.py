@@ -23,11 +23,20 @@ def named_flight_files(lines: DataFrame, prefix: str = FLIGHT_FILE_PREFIX) -> Da
 
 
 def read_text_folder(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Lines of the text files in a folder as (path, line); `glob` filters file names."""
+    """Lines of the text files in a folder as (path, line); `glob` filters file names.
+
+    With `glob="flights_*"` only flight files are listed and read, so summary
+    files in the same folder cost nothing.
+    """
     reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.text(folder).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    return reader.text(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
+def read_flight_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the flight text files (`flights_*`) in a folder, as (path, line)."""
+    return read_text_folder(spark, folder, FLIGHT_FILE_PREFIX + "*")
 
 
 def with_line_status(lines: DataFrame) -> DataFrame:

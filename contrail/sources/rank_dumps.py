@@ -34,5 +34,5 @@ def dump_lines(dumps: DataFrame, kind: str) -> DataFrame:
 
 def read_ranking_text(spark: SparkSession, paths: str | list[str], width: int) -> DataFrame:
     """Read exported ranking text files and parse their lines (path, line, airport, codes)."""
-    lines = spark.read.text(paths).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
     return parse_ranking_lines(lines, width)

@@ -38,4 +38,4 @@ def read_raw_csv(spark: SparkSession, folder: str, suffix: str = "") -> DataFram
           .option("mode", "PERMISSIVE")
           .option("pathGlobFilter", f"*{suffix}.csv")
           .csv(folder))
-    return df.withColumn("src_file", F.substring_index(F.input_file_name(), "/", -1))
+    return df.withColumn("src_file", F.col("_metadata.file_name"))

@@ -10,9 +10,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from contrail.plans import cleaning
+from contrail.plans import cleaning, itineraries
+from contrail.plans.rankings import rank_by_airport
 from contrail.schema import FLIGHT_TABLE_COLUMNS, LINE_FIELD_NAMES, LINE_TO_TABLE, RAW_EXPORT_COLUMNS
-from contrail.sources.flight_text import with_line_status
+from contrail.sources.flight_text import read_flight_files, with_line_status
 from contrail.sources.raw_export import read_raw_csv
 from contrail.sources.tables import flights as read_flights
 from tests.helpers import assert_same, rows_of
@@ -105,3 +106,26 @@ def test_quarantine_holds_every_other_line(spark, odd_dir):
     assert rejected.where(F.col("line").isNull()).count() == 0
     assert Counter(r.status for r in spark.read.parquet(out).select("status").collect()).keys() == \
         {"accepted", "rejected"}
+
+
+def test_itinerary_on_year_partitioned_table_reads_one_year(spark, small_dir):
+    target = os.path.join(tempfile.mkdtemp(prefix="by-year-"), "t")
+    cleaning.write_by_year(read_flights(spark, small_dir), target)
+    stored = spark.read.parquet(target)
+    trips = itineraries.two_leg_trips(stored)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        trips.explain("formatted")
+    assert "PartitionFilters: [isnotnull(year" in buf.getvalue() and "(year#" in buf.getvalue()
+    assert_same(rows_of(trips), rows_of(itineraries.two_leg_trips(read_flights(spark, small_dir))))
+
+
+def test_flight_files_folder(spark, tmp_path):
+    # Made-up flight text files and a summary file in one folder.
+    (tmp_path / "flights_200801_0").write_text("2,2008-01-01,AA,1,ORD,JFK,0800,5,1100,10\n"
+                                               "2,2008-01-01,UA,2,ORD,JFK,0900,-2,1200,-5\n")
+    (tmp_path / "stats_200801.txt").write_text("summary,2,rows,ok\n")
+    lines = read_flight_files(spark, str(tmp_path))
+    assert lines.count() == 2
+    got = {r.airport: r.carrier_rank for r in rank_by_airport(lines, "carrier").collect()}
+    assert got == {"ORD": ["UA", "AA"]}

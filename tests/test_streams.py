@@ -20,7 +20,7 @@ from contrail.operators.heavy_hitters import heavy_hitters
 from contrail.plans import sql
 from contrail.sources.messages import message_file_stream, message_lines
 from contrail.sources.tables import read_table, table_path
-from contrail.streaming import jobs, queries
+from contrail.streaming import cli, jobs, queries
 from contrail.streaming.sinks import latest_per_key, latest_snapshot
 from tests.helpers import assert_same, duck_rows, duck_views, rows_of
 
@@ -169,3 +169,12 @@ def test_stream_query_runner(spark, small_dir):
     for a, e in reported.items():
         assert exact[a] <= e <= exact[a] + 0.001 * total
     assert got.where(F.col("estimated_flights").isNull()).count() == 0
+
+
+def test_standalone_launcher_runs_once(spark, split_log, small_dir):
+    live = tempfile.mkdtemp(prefix="live-")
+    for path in split_log:
+        os.link(path, os.path.join(live, os.path.basename(path)))
+    out = tempfile.mkdtemp(prefix="out-")
+    cli.main(["busiest_airports", "--out", out, "--messages", live, "--once"])
+    assert_same(rows_of(latest_snapshot(spark, f"{out}/result")), expected(small_dir, "busiest_airports_stream"))

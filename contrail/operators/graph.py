@@ -10,7 +10,6 @@ that a lost executor recomputes one step, not the whole history.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +28,14 @@ def airports(flights: DataFrame) -> DataFrame:
     return ends.where(F.col("airport").isNotNull()).distinct()
 
 
-def _materialize(df: DataFrame, step: int, every: int = 5) -> DataFrame:
-    """Persist a loop state; every `every` steps also checkpoint it to cut lineage."""
-    if step % every == 0:
-        shared_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write a loop state to the shared checkpoint folder and continue from the written copy.
+
+    This cuts the lineage at every step, so the plans stay one step deep and a
+    lost executor costs one step, and nothing is left cached in executor memory.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     edges = edges.where(F.col("src") != F.col("dst"))
     frontier = edges.select(F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
                             F.lit(1).alias("hops"))
-    reached = _materialize(frontier, 0)
+    reached = _materialize(frontier)
     frontier = reached
     hops = 1
     while max_hops is None or hops < max_hops:
@@ -57,10 +58,10 @@ def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
                 .distinct()
                 .join(reached.select("from_airport", "to_airport"), ["from_airport", "to_airport"], "left_anti")
                 .withColumn("hops", F.lit(hops)))
-        step = _materialize(step, hops)
+        step = _materialize(step)
         if step.isEmpty():
             break
-        reached = _materialize(reached.unionByName(step), hops)
+        reached = _materialize(reached.unionByName(step))
         frontier = step
     return reached
 
@@ -74,15 +75,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst"))
     undirected = links.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         links.select(F.col("dst").alias("u"), F.col("src").alias("v"))).distinct()
-    undirected = _materialize(undirected, 0)
-    labels = _materialize(nodes.select(F.col("airport").alias("node"), F.col("airport").alias("label")), 0)
-    step = 0
+    undirected = _materialize(undirected)
+    labels = _materialize(nodes.select(F.col("airport").alias("node"), F.col("airport").alias("label")))
     while True:
-        step += 1
         offered = undirected.join(labels, undirected["u"] == labels["node"]) \
             .select(F.col("v").alias("node"), "label")
         new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = _materialize(new, step)
+        new = _materialize(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new

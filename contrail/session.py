@@ -26,6 +26,31 @@ def local_session(cores: int = 8, app: str = "contrail") -> SparkSession:
     )
 
 
+def cluster_settings(executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Settings that suit the jobs on a large cluster (pass them to the session builder).
+
+    Adaptive execution starts from many shuffle partitions and coalesces them to
+    about 256 MB each, splits skewed join partitions, and converts joins to
+    broadcasts only when a side measures under the threshold at run time.  Scan
+    splits of 512 MB keep task counts reasonable on large Parquet tables.
+    Streaming state lives in RocksDB, so large keyed state does not sit on the heap.
+    """
+    slots = executors * cores_per_executor
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(200, slots * 4)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, slots * 2)),
+        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 

@@ -18,6 +18,7 @@ ORACLE_JOBS = {
     "carriers_by_airport_unfiltered": rankings.carriers_by_airport_unfiltered,
     "destinations_by_airport_unfiltered": rankings.destinations_by_airport_unfiltered,
     "daily_carrier_mean_delay": delays.daily_carrier_mean_delay,
+    "carrier_on_time_rate": delays.carrier_on_time_rate,
     "monthly_route_mean_delay": delays.monthly_route_mean_delay,
     "day_of_week_delays": delays.day_of_week_delays,
     "departure_hour_delays": delays.departure_hour_delays,

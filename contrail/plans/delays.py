@@ -81,6 +81,22 @@ def delay_histogram(spark: SparkSession, folder: str, width: float = 15) -> Data
     return arrival_delay_histogram(read_flights(spark, folder), width)
 
 
+def carrier_monthly_on_time(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
+    """Per carrier and calendar month: flights with an arrival delay, how many arrived on
+    time (less than `late_minutes` late), and that share."""
+    rows = flights.where(F.col("dep_date").isNotNull() & F.col("airline").isNotNull()
+                         & F.col("arr_delay").isNotNull())
+    counts = rows.groupBy(F.year("dep_date").alias("year"), F.month("dep_date").alias("month"),
+                          F.col("airline").alias("carrier")).agg(
+        F.count("*").alias("flights"), F.count_if(F.col("arr_delay") < late_minutes).alias("on_time"))
+    return counts.withColumn("on_time_rate", F.col("on_time") / F.col("flights"))
+
+
+def carrier_on_time_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly on-time arrival rate per carrier (arrivals less than 15 minutes late)."""
+    return carrier_monthly_on_time(read_flights(spark, folder))
+
+
 # ---------------------------------------------------------------- per route and airport
 
 

@@ -35,7 +35,7 @@ def late_arrival_examples(flights: DataFrame, late_minutes: int = LATE_MINUTES)
         (F.col("arr_delay") >= late_minutes).cast("double").alias("label"))
 
 
-def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     """One-hot encoded carrier, airports, route, month, weekday and hour into logistic regression.
 
     Codes unseen in training map to an extra "unknown" slot instead of failing.

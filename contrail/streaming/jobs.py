@@ -184,20 +184,38 @@ def start_daily_airport_departures(lines: DataFrame, out: str,
 # ---------------------------------------------------------------- message-level streams
 
 
-def start_dedup_messages(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+MESSAGE_ID = ["topic", "partition", "offset"]
+
+
+def distinct_messages(messages: DataFrame, max_redelivery_delay: str | None = None) -> DataFrame:
+    """Messages with redeliveries of the same (topic, partition, offset) dropped.
+
+    By default every id seen is kept in the checkpointed state, which is exact
+    whenever a copy arrives.  When copies are known to arrive within a bounded
+    time of the original (`max_redelivery_delay`, e.g. "2 hours"), ids are kept
+    only that long past the latest publish time, which bounds the state.
+    """
+    if max_redelivery_delay is None:
+        return messages.dropDuplicates(MESSAGE_ID)
+    return messages.withWatermark("timestamp", max_redelivery_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+
+
+def start_dedup_messages(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS,
+                         max_redelivery_delay: str | None = None) -> StreamingQuery:
     """Pass each message (topic, partition, offset) on once, to a Parquet table at `<out>/result`.
 
     Seen ids are kept in the checkpointed deduplication state, and the file sink
     commits each batch exactly once, so a restart lets no message through twice.
     """
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"]).select(
+    distinct = distinct_messages(messages, max_redelivery_delay).select(
         "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
     return (distinct.writeStream.format("parquet").outputMode("append")
             .option("path", f"{out}/result").option("checkpointLocation", f"{out}/checkpoint")
             .trigger(**trigger).start())
 
 
-def start_ingest(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+def start_ingest(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS,
+                 max_redelivery_delay: str | None = None) -> StreamingQuery:
     """Typed flight rows once per message (`<out>/flights`), unparseable ones to `<out>/quarantine`.
 
     A message is accepted when its value has exactly ten fields, each `false` or a
@@ -205,7 +223,7 @@ def start_ingest(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS
     dropped using checkpointed state; each batch's two outputs are rewritten whole
     on a replay, so restarts neither lose nor repeat rows.
     """
-    lines = message_lines(messages.dropDuplicates(["topic", "partition", "offset"]))
+    lines = message_lines(distinct_messages(messages, max_redelivery_delay))
     marked = lines.withColumn("accepted", F.coalesce(accepted_line(F.col("fields")), F.lit(False)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

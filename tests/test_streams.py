@@ -178,3 +178,16 @@ def test_standalone_launcher_runs_once(spark, split_log, small_dir):
     out = tempfile.mkdtemp(prefix="out-")
     cli.main(["busiest_airports", "--out", out, "--messages", live, "--once"])
     assert_same(rows_of(latest_snapshot(spark, f"{out}/result")), expected(small_dir, "busiest_airports_stream"))
+
+
+def test_bounded_dedup_within_redelivery_window(spark, split_log, small_dir):
+    # Every file is read twice in a row, so each copy arrives right after its original.
+    live = tempfile.mkdtemp(prefix="live-")
+    out = tempfile.mkdtemp(prefix="out-")
+    for i, path in enumerate(split_log):
+        os.link(path, os.path.join(live, f"a{i}-{os.path.basename(path)}"))
+        os.link(path, os.path.join(live, f"b{i}-{os.path.basename(path)}"))
+    jobs.run_once(jobs.start_dedup_messages(message_file_stream(spark, live, 2), out, jobs.ONCE,
+                                            max_redelivery_delay="1000 days"))
+    got = spark.read.parquet(f"{out}/result")
+    assert_same(rows_of(got), expected(small_dir, "dedup_flight_messages_stream"))

@@ -85,7 +85,7 @@ SERVING_TABLES = {
     "source_destination_mean_delay": (["source", "destination"], "mean_arrival_delay"),
 }
 
-# Defaults of the reference jobs.
+# Job defaults: ranking size, itinerary year, noon cut-off and connection gap in days.
 RANK_SIZE = 10
 ITINERARY_YEAR = 2008
 NOON = 1200

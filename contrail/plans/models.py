@@ -60,6 +60,11 @@ def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, see
     """
     examples = late_arrival_examples(flights)
     train, test = examples.randomSplit([1.0 - test_fraction, test_fraction], seed)
+    # The optimiser passes over the training rows once per iteration; spread them over
+    # every task slot when the input arrives in fewer splits than that.
+    slots = flights.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < slots:
+        train = train.repartition(slots)
     train = train.persist()
     model = late_arrival_pipeline().fit(train)
     train_rows = train.count()

@@ -101,13 +101,15 @@ def start_carrier_rank(lines: DataFrame, out: str, trigger: dict = EVERY_10_SECO
 
 
 def start_rankings_by_airport(lines: DataFrame, member: str, out: str, served: DataFrame | None = None,
-                              trigger: dict = EVERY_10_SECONDS, k: int = RANK_SIZE) -> StreamingQuery:
+                              trigger: dict = EVERY_10_SECONDS, k: int = RANK_SIZE,
+                              publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Per origin airport, the running k carriers or destinations by mean departure delay.
 
     After each batch the current ranking of every airport is written as a
     snapshot (`<out>/result`) and upserted by airport into the serving table
     (`<out>/serving`, starting from `served`); airports without a ranking keep
-    their served rows.
+    their served rows.  `publish`, when given, also receives the ranking rows of
+    every batch (e.g. `sinks.format_writer` for a key-value store).
     """
     values = complete_flight_values(lines).withColumn(
         "member", F.col("carrier") if member == "carrier" else F.col("dest"))
@@ -124,6 +126,8 @@ def start_rankings_by_airport(lines: DataFrame, member: str, out: str, served: D
         current = spark.read.parquet(batch_path(f"{out}/result", batch_id))
         updates = current.withColumn("updated_at", F.current_timestamp())
         serving_upsert(spark, f"{out}/serving", served, updates, ["airport"], batch_id)
+        if publish is not None:
+            publish(current, batch_id)
 
     return _start(sums, "complete", handle, out, trigger)
 
@@ -132,11 +136,13 @@ def start_rankings_by_airport(lines: DataFrame, member: str, out: str, served: D
 
 
 def start_route_mean_delay(lines: DataFrame, out: str, served: DataFrame | None = None,
-                           trigger: dict = EVERY_30_SECONDS) -> StreamingQuery:
+                           trigger: dict = EVERY_30_SECONDS,
+                           publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Running mean arrival delay per route, four decimals, upserted into the serving table.
 
     Update mode: each batch publishes only the routes it changed, to a changelog
-    (`<out>/result`) and to the serving table (`<out>/serving`).
+    (`<out>/result`), to the serving table (`<out>/serving`) and to `publish`
+    when given.
     """
     sums = complete_flight_values(lines).groupBy(
         F.col("origin").alias("source"), F.col("dest").alias("destination")).agg(
@@ -151,6 +157,8 @@ def start_route_mean_delay(lines: DataFrame, out: str, served: DataFrame | None
         serving_upsert(spark, f"{out}/serving", served,
                        current.withColumn("updated_at", F.current_timestamp()),
                        ["source", "destination"], batch_id)
+        if publish is not None:
+            publish(current, batch_id)
 
     return _start(sums, "update", handle, out, trigger)
 

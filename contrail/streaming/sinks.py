@@ -97,3 +97,17 @@ def serving_upsert(spark: SparkSession, out: str, initial: DataFrame | None, upd
         previous = initial
     merged = updates if previous is None else upsert_by_key(previous, updates.select(*previous.columns), keys)
     write_batch(merged, out, batch_id)
+
+
+def format_writer(fmt: str, mode: str = "append", **options: str) -> Callable[[DataFrame, int], None]:
+    """A publisher that writes each batch's rows with `df.write.format(fmt)`.
+
+    For a key-value store whose writes replace rows by key (an upsert), such as
+    `format_writer("org.apache.spark.sql.cassandra", keyspace="ontime",
+    table="carrier_rank_by_airport")` with the Cassandra connector on the
+    classpath, writing the changed rows of every batch keeps the store current;
+    replays write the same rows again and change nothing.
+    """
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        rows.write.format(fmt).mode(mode).options(**options).save()
+    return publish

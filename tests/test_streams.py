@@ -20,7 +20,7 @@ from contrail.operators.heavy_hitters import heavy_hitters
 from contrail.plans import sql
 from contrail.sources.messages import message_file_stream, message_lines
 from contrail.sources.tables import read_table, table_path
-from contrail.streaming import cli, jobs, queries
+from contrail.streaming import cli, jobs, queries, sinks
 from contrail.streaming.sinks import latest_per_key, latest_snapshot
 from tests.helpers import assert_same, duck_rows, duck_views, rows_of
 
@@ -191,3 +191,13 @@ def test_bounded_dedup_within_redelivery_window(spark, split_log, small_dir):
                                             max_redelivery_delay="1000 days"))
     got = spark.read.parquet(f"{out}/result")
     assert_same(rows_of(got), expected(small_dir, "dedup_flight_messages_stream"))
+
+
+def test_rankings_publish_each_batch(spark, split_log, small_dir, tmp_path):
+    published = str(tmp_path / "published")
+    publish = sinks.format_writer("parquet", mode="append", path=published)
+    out = run_in_two_parts(spark, split_log, lambda s, o: jobs.start_rankings_by_airport(
+        message_lines(s), "carrier", o, None, jobs.ONCE, publish=publish))
+    rows = spark.read.parquet(published)
+    # Every batch published the full current ranking; the last one equals the result.
+    assert rows.count() >= latest_snapshot(spark, f"{out}/result").count() * 2

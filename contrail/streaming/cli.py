@@ -2,7 +2,7 @@
 
     spark-submit -m contrail.streaming.cli JOB --out FOLDER
         (--kafka HOST:PORT [--topic flights] | --messages FOLDER | --files FOLDER)
-        [--served TABLE] [--once]
+        [--served TABLE] [--once] [--publish FORMAT --publish-option KEY=VALUE ...]
 
 JOB is one of the names in JOBS.  State, checkpoints and outputs live under
 --out; restarting with the same --out resumes where the job stopped.  Jobs
@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.sources.messages import kafka_stream, message_file_stream, message_lines
 from contrail.streaming import jobs
 from contrail.streaming.queries import flight_text_stream
+from contrail.streaming.sinks import format_writer
 
 # Job name -> (input kind, start function).  "lines" jobs take split lines; "messages"
 # jobs take raw messages; "served" jobs also take the current serving table.
 JOBS = {
     "busiest_airports": ("lines", lambda src, out, t, served: jobs.start_busiest_airports(src, out, t)),
     "carrier_rank": ("lines", lambda src, out, t, served: jobs.start_carrier_rank(src, out, t)),
-    "carriers_by_airport": ("lines", lambda src, out, t, served: jobs.start_rankings_by_airport(
-        src, "carrier", out, served, t)),
-    "destinations_by_airport": ("lines", lambda src, out, t, served: jobs.start_rankings_by_airport(
-        src, "destination", out, served, t)),
-    "route_mean_delay": ("lines", lambda src, out, t, served: jobs.start_route_mean_delay(src, out, served, t)),
+    "carriers_by_airport": ("lines", lambda src, out, t, served, pub=None: jobs.start_rankings_by_airport(
+        src, "carrier", out, served, t, publish=pub)),
+    "destinations_by_airport": ("lines", lambda src, out, t, served, pub=None: jobs.start_rankings_by_airport(
+        src, "destination", out, served, t, publish=pub)),
+    "route_mean_delay": ("lines", lambda src, out, t, served, pub=None: jobs.start_route_mean_delay(
+        src, out, served, t, publish=pub)),
     "route_delay_totals": ("lines", lambda src, out, t, served: jobs.start_route_delay_totals(src, out, t)),
     "airport_traffic": ("lines", lambda src, out, t, served: jobs.start_airport_traffic(src, out, t)),
     "daily_airport_departures": ("lines", lambda src, out, t, served: jobs.start_daily_airport_departures(
@@ -40,6 +42,9 @@ JOBS = {
 }
 
 
+SERVING_JOBS = {"carriers_by_airport", "destinations_by_airport", "route_mean_delay"}
+
+
 def _source(spark: SparkSession, args) -> tuple[DataFrame, bool]:
     """The input stream and whether it is a message stream (else text lines)."""
     if args.kafka:
@@ -60,6 +65,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", default="flights")
     parser.add_argument("--served", help="Parquet serving table to start from")
     parser.add_argument("--once", action="store_true", help="process what is available, then stop")
+    parser.add_argument("--publish", help="also write each batch's serving rows with this data source format")
+    parser.add_argument("--publish-option", action="append", default=[], metavar="KEY=VALUE",
+                        help="option of the publishing data source (repeatable)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
@@ -76,7 +84,13 @@ def main(argv: list[str] | None = None) -> None:
         trigger = jobs.EVERY_30_SECONDS
     else:
         trigger = jobs.EVERY_10_SECONDS
-    query = start(stream, args.out, trigger, served)
+    if args.publish:
+        if args.job not in SERVING_JOBS:
+            parser.error(f"--publish applies to {sorted(SERVING_JOBS)}")
+        options = dict(opt.split("=", 1) for opt in args.publish_option)
+        query = start(stream, args.out, trigger, served, format_writer(args.publish, **options))
+    else:
+        query = start(stream, args.out, trigger, served)
     query.awaitTermination()
 
 

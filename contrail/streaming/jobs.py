@@ -21,15 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.functions.format import round_half_even_decimal
+from contrail.functions.format import fixed_decimals_text, round_half_even_decimal
 from contrail.functions.parse import accepted_line, decoded_fields, field, parse_date, split_line, usable_field
+from contrail.operators.heavy_hitters import DEFAULT_CAPACITY, merge_counts
 from contrail.operators.ranking import ranked_members, top_k
 from contrail.plans.messages import complete_flight_values, leaderboard, print_lines
 from contrail.plans.rankings import RANK_COLUMNS
 from contrail.schema import LINE_FIELD_NAMES, RANK_SIZE
 from contrail.sources.messages import endpoint_mentions, message_lines
 from contrail.streaming.sinks import (
-    batch_path, changelog_sink, serving_upsert, snapshot_sink, write_batch,
+    batch_path, changelog_sink, latest_snapshot, serving_upsert, snapshot_sink, write_batch,
 )
 
 ONCE = {"availableNow": True}
@@ -90,7 +91,6 @@ def start_carrier_rank(lines: DataFrame, out: str, trigger: dict = EVERY_10_SECO
         return top_k(means, [F.col("mean_arr_delay").asc(), F.col("carrier").asc()], k)
 
     def show_top(top: DataFrame) -> None:
-        from contrail.functions.format import fixed_decimals_text
         print_lines(leaderboard(top, "carrier", fixed_decimals_text("mean_arr_delay", 6)))
 
     handler = snapshot_sink(f"{out}/result", rank, show_top if show else None)
@@ -274,9 +274,6 @@ def start_heavy_hitters(lines: DataFrame, out: str, trigger: dict = EVERY_10_SEC
     `<out>/summary`, with the running total under `<out>/total`.  State size does
     not depend on the number of airports.
     """
-    from contrail.operators.heavy_hitters import DEFAULT_CAPACITY, merge_counts
-    from contrail.streaming.sinks import latest_snapshot
-
     cap = capacity or DEFAULT_CAPACITY
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -65,12 +65,10 @@ def busiest_airports_lines(lines: DataFrame, k: int = RANK_SIZE) -> DataFrame:
 
 
 def airport_leaderboard_lines(spark: SparkSession, folder: str, k: int = RANK_SIZE,
-                              show: bool = False) -> DataFrame:
+                              show: bool = True) -> DataFrame:
     """Top airports of the message log by departures plus arrivals, as console lines."""
     lines = busiest_airports_lines(message_lines(_events(spark, folder)), k)
-    if show:
-        print_lines(lines)
-    return lines
+    return shown(lines) if show else lines
 
 
 def complete_flight_values(lines: DataFrame) -> DataFrame:
@@ -88,17 +86,22 @@ def carrier_mean_lines(lines: DataFrame, k: int = RANK_SIZE) -> DataFrame:
 
 
 def carrier_leaderboard_lines(spark: SparkSession, folder: str, k: int = RANK_SIZE,
-                              show: bool = False) -> DataFrame:
+                              show: bool = True) -> DataFrame:
     """The carriers with the lowest mean arrival delay in the message log, as console lines."""
     lines = carrier_mean_lines(message_lines(_events(spark, folder)), k)
-    if show:
-        print_lines(lines)
-    return lines
+    return shown(lines) if show else lines
 
 
-def print_lines(lines: DataFrame) -> None:
+def print_lines(lines: DataFrame) -> list:
     """Print leaderboard lines in position order (a leaderboard has at most k + 1 rows)."""
-    for row in lines.orderBy("position").collect():
+    rows = lines.orderBy("position").collect()
+    for row in rows:
         print(row.line)
+    return rows
+
+
+def shown(lines: DataFrame) -> DataFrame:
+    """Print a leaderboard and return the printed rows, so it is computed once."""
+    return lines.sparkSession.createDataFrame(print_lines(lines), lines.schema)
 
 

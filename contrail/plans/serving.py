@@ -39,16 +39,21 @@ def load_rankings(served: DataFrame, dumps: DataFrame, kind: str) -> DataFrame:
     return upsert_by_key(served, latest_dump_rankings(dumps, kind), ["airport"])
 
 
-def load_carrier_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Load exported carrier ranking dumps into the carrier ranking serving table."""
-    return load_rankings(read_table(spark, folder, SERVED_TABLES["carrier"]),
-                         read_table(spark, folder, "rank_dumps"), "carrier")
+def load_carrier_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load exported carrier ranking dumps into the carrier ranking serving table.
+
+    The table after loading is written as a new version (under `out`) and returned.
+    """
+    table = load_rankings(read_table(spark, folder, SERVED_TABLES["carrier"]),
+                          read_table(spark, folder, "rank_dumps"), "carrier")
+    return write_serving_table(table, out or new_work_dir(spark, "carrier_rank_by_airport"))
 
 
-def load_destination_rankings(spark: SparkSession, folder: str) -> DataFrame:
+def load_destination_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load exported destination ranking dumps into the destination ranking serving table."""
-    return load_rankings(read_table(spark, folder, SERVED_TABLES["destination"]),
-                         read_table(spark, folder, "rank_dumps"), "destination")
+    table = load_rankings(read_table(spark, folder, SERVED_TABLES["destination"]),
+                          read_table(spark, folder, "rank_dumps"), "destination")
+    return write_serving_table(table, out or new_work_dir(spark, "destination_rank_by_airport"))
 
 
 def insert_statements(dumps: DataFrame, kind: str, keyspace: str) -> DataFrame:
@@ -94,17 +99,22 @@ def merge_rankings(served: DataFrame, fresh: DataFrame, rank_col: str) -> DataFr
     return upsert_by_key(served, updates, ["airport"])
 
 
-def upsert_carrier_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute carrier rankings from flight text files and merge them by airport."""
+def upsert_carrier_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Recompute carrier rankings from flight text files and merge them by airport.
+
+    The merged table is written as a new version (under `out`) and returned.
+    """
     fresh = rank_by_airport(read_table(spark, folder, "flight_files"), "carrier")
-    return merge_rankings(read_table(spark, folder, SERVED_TABLES["carrier"]), fresh, "carrier_rank")
+    table = merge_rankings(read_table(spark, folder, SERVED_TABLES["carrier"]), fresh, "carrier_rank")
+    return write_serving_table(table, out or new_work_dir(spark, "carrier_rank_by_airport"))
 
 
-def upsert_destination_rankings(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_destination_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Recompute destination rankings from flight text files and merge them by airport."""
     fresh = rank_by_airport(read_table(spark, folder, "flight_files"), "destination")
-    return merge_rankings(read_table(spark, folder, SERVED_TABLES["destination"]), fresh,
-                          "destination_rank")
+    table = merge_rankings(read_table(spark, folder, SERVED_TABLES["destination"]), fresh,
+                           "destination_rank")
+    return write_serving_table(table, out or new_work_dir(spark, "destination_rank_by_airport"))
 
 
 def merge_route_delays(served: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -112,15 +122,24 @@ def merge_route_delays(served: DataFrame, fresh: DataFrame) -> DataFrame:
     return upsert_by_key(served, updates, ["source", "destination"])
 
 
-def upsert_route_mean_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute route mean arrival delays and merge them into the route delay serving table."""
+def upsert_route_mean_delay(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Recompute route mean arrival delays and merge them into the route delay serving table.
+
+    The merged table is written as a new version (under `out`) and returned.
+    """
     fresh = route_mean_arrival_delay(read_flights(spark, folder))
-    return merge_route_delays(read_table(spark, folder, "served_route_delay"), fresh)
+    table = merge_route_delays(read_table(spark, folder, "served_route_delay"), fresh)
+    return write_serving_table(table, out or new_work_dir(spark, "source_destination_mean_delay"))
 
 
-def write_serving_table(table: DataFrame, out: str) -> None:
-    """Write a serving table snapshot (a new folder per version)."""
+def write_serving_table(table: DataFrame, out: str) -> DataFrame:
+    """Write a serving table version to a new folder and return it as stored.
+
+    A serving table is never overwritten in place (it may be read while it is
+    written); each load or merge produces a new version folder.
+    """
     table.write.mode("errorifexists").parquet(out)
+    return table.sparkSession.read.parquet(out)
 
 
 def changed_rankings(served: DataFrame, fresh: DataFrame, rank_col: str) -> DataFrame:

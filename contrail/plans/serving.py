@@ -3,9 +3,9 @@
 A serving table holds one row per key.  Jobs here load exported ranking dumps,
 merge freshly computed rankings, render CQL INSERT statements for loading a
 key-value store by hand, and report which served rankings would change.
-Merges return the whole table after the merge; writing it out is the caller's
-choice (`write_serving_table`), because a table cannot be overwritten while it
-is being read.
+The merge functions return the whole table after the merge; the jobs store it
+as a new version folder (`write_serving_table`), because a table cannot be
+overwritten while it is being read.
 """
 
 from __future__ import annotations

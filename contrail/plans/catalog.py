@@ -36,6 +36,7 @@ ORACLE_JOBS = {
     "itinerary_lookup": itineraries.itinerary_lookup,
     "best_two_leg_trip": itineraries.best_two_leg_trip,
     "multi_leg_itineraries": itineraries.multi_leg_itineraries,
+    "itinerary_hubs": itineraries.itinerary_hubs,
     "clean_flights": cleaning.clean_flights,
     "clean_flights_text": cleaning.clean_flights_text,
     "raw_export_profile": cleaning.raw_export_profile,

@@ -90,38 +90,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
-             rel_tol: float = 1e-9, max_iter: int = 1000) -> DataFrame:
+             rel_tol: float = 1e-8, max_iter: int = 2000, steps_per_check: int = 10) -> DataFrame:
     """PageRank over weighted edges (src, dst, w); dangling nodes spread evenly.
 
-    p(B) = (1 - d) / N + d * (sum over A->B of p(A) w(A,B) / W(A) + D / N), where D
-    is the score held by nodes without out-edges.  Power iteration stops when no
-    score moves by more than `rel_tol` of itself in one step.  Each step is one
-    join and one aggregate over the edges; its result is checkpointed, and the
-    driver reads back only two sums and a maximum.
+    The scores solve p = d M p + (d D + 1 - d) / N, where M spreads each node's
+    score over its out-edges by weight and D is the score held by nodes without
+    out-edges.  The last term is the same for every node, so p is proportional to
+    the fixed point y of y = d M y + (1 - d) / N, which needs no global sum per
+    step; p is y divided by its total.  Steps are chained without driver round
+    trips; every `steps_per_check` steps the scores are checkpointed (cutting the
+    lineage) and compared with the previous checkpoint, and iteration stops when
+    no score moved by more than `rel_tol` of itself over those steps.
     """
     shared_root(nodes.sparkSession)
     n = nodes.count()
     out_w = weighted_edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = weighted_edges.join(out_w, "src") \
         .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("share")).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("airport"), F.lit(True).alias("has_out"))
-    ranks = (nodes.join(has_out, "airport", "left")
-             .select("airport", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                     F.lit(1.0 / n).alias("score"))).checkpoint(eager=True)
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iter):
-        contrib = (norm.join(ranks.select(F.col("airport").alias("src"), "score"), "src")
+    ids = nodes.select("airport").checkpoint(eager=True)
+    teleport = F.lit((1.0 - damping) / n)
+    scores = ids.select("airport", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    checked = scores
+    for step in range(1, max_iter + 1):
+        contrib = (norm.join(scores.select(F.col("airport").alias("src"), "score"), "src")
                    .groupBy(F.col("dst").alias("airport"))
                    .agg(F.sum(F.col("score") * F.col("share")).alias("c")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, "airport", "left")
-               .select("airport", "has_out",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("_old"))).checkpoint(eager=True)
-        stats = new.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("change"),
-                        F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling")).first()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["change"] < rel_tol:
-            break
-    return ranks.select("airport", "score")
+        scores = ids.join(contrib, "airport", "left").select(
+            "airport", (teleport + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
+        if step % steps_per_check == 0:
+            scores = scores.checkpoint(eager=True)
+            change = (scores.join(checked.withColumnRenamed("score", "_old"), "airport")
+                      .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0])
+            checked = scores
+            if change < rel_tol:
+                break
+    total = scores.agg(F.sum("score")).first()[0]
+    return scores.select("airport", (F.col("score") / F.lit(total)).alias("score"))

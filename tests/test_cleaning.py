@@ -10,6 +10,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from contrail.operators.legs import best_legs_by_half
 from contrail.plans import cleaning, itineraries
 from contrail.plans.rankings import rank_by_airport
 from contrail.schema import FLIGHT_TABLE_COLUMNS, LINE_FIELD_NAMES, LINE_TO_TABLE, RAW_EXPORT_COLUMNS
@@ -112,11 +113,11 @@ def test_itinerary_on_year_partitioned_table_reads_one_year(spark, small_dir):
     target = os.path.join(tempfile.mkdtemp(prefix="by-year-"), "t")
     cleaning.write_by_year(read_flights(spark, small_dir), target)
     stored = spark.read.parquet(target)
-    trips = itineraries.two_leg_trips(stored)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        trips.explain("formatted")
+        best_legs_by_half(stored, 2008).explain("formatted")
     assert "PartitionFilters: [isnotnull(year" in buf.getvalue() and "(year#" in buf.getvalue()
+    trips = itineraries.two_leg_trips(stored)
     assert_same(rows_of(trips), rows_of(itineraries.two_leg_trips(read_flights(spark, small_dir))))
 
 

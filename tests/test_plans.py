@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from contrail.operators.legs import best_legs_by_half
 from contrail.plans import itineraries, rankings
+from contrail.sources.tables import flights as read_flights
 from contrail.plans.catalog import ORACLE_JOBS
 from contrail.streaming import queries as streams
 
@@ -30,12 +32,13 @@ def test_no_python_and_no_cartesian(spark, small_dir, name):
 
 
 def test_itinerary_year_reaches_the_scan(spark, small_dir):
-    plan = plan_of(itineraries.two_leg_itineraries(spark, small_dir))
+    plan = plan_of(best_legs_by_half(read_flights(spark, small_dir), 2008))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
-    assert len(pushed) == 2
-    assert all("GreaterThanOrEqual(dep_date,2008-01-01)" in p and "LessThan(dep_date,2009-01-01)" in p
-               for p in pushed)
-    assert "LessThan(dep_time,1200)" in plan and "GreaterThan(dep_time,1200)" in plan
+    assert len(pushed) == 1
+    assert "GreaterThanOrEqual(dep_date,2008-01-01)" in pushed[0] and "LessThan(dep_date,2009-01-01)" in pushed[0]
+    assert "Not(EqualTo(dep_time,1200))" in pushed[0]
+    # The partial rank filter runs before the shuffle.
+    assert "WindowGroupLimit" in plan
 
 
 def test_lookup_airports_reach_the_scan(spark, small_dir):

@@ -164,6 +164,11 @@ def ranking_dump_text(spark: SparkSession, folder: str, out: str | None = None)
     """The batch carrier ranking as dump lines `(ABC,{(X1),(Y2)})`, written as text."""
     ranking = rank_by_airport(read_table(spark, folder, "flight_files"), "carrier")
     lines = ranking_dump_lines(ranking, "carrier_rank")
-    return write_with_text(lines, "line", out or new_work_dir(spark, "ranking_dump_text"))
+    out = out or new_work_dir(spark, "ranking_dump_text")
+    stored = write_with_text(lines, "line", out)
+    # The ranking's schema goes beside the dump, so a reader knows what the lines hold.
+    spark.createDataFrame([(ranking.schema.simpleString(),)], "schema string") \
+        .coalesce(1).write.mode("errorifexists").text(f"{out}/schema")
+    return stored
 
 

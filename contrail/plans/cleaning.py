@@ -16,7 +16,7 @@ from contrail.schema import FLIGHT_TABLE_COLUMNS, LINE_FIELD_NAMES, RAW_EXPORT_C
 from contrail.session import new_work_dir
 from contrail.sources.flight_text import named_flight_files, with_line_status
 from contrail.sources.messages import decode_messages
-from contrail.sources.raw_export import data_rows, select_export_files
+from contrail.sources.raw_export import data_rows, read_raw_csv, select_export_files
 from contrail.sources.tables import flights as read_flights
 from contrail.sources.tables import read_table
 
@@ -86,6 +86,22 @@ def _blank(c: str):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
+def clean_csv_folder(spark: SparkSession, folder: str, out: str, suffix: str = "",
+                     as_text: bool = False) -> DataFrame:
+    """Clean the raw export CSV files (`*<suffix>.csv`) of a folder into `out`.
+
+    Header rows are skipped per file by the reader.  The typed flight table is
+    written as Parquet, or with `as_text` as headerless flight text lines.
+    """
+    rows = read_raw_csv(spark, folder, suffix)
+    if as_text:
+        values = [or_missing(quoted_csv_value(c)) for c in _raw_flight_values(rows)]
+        rows.select(F.concat_ws(",", *values).alias("line")).write.mode("errorifexists").text(out)
+        return spark.read.text(out).withColumnRenamed("value", "line")
+    clean_flight_rows(rows).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def export_profile(rows: DataFrame) -> DataFrame:
     """Per export file: data rows, short rows, rows missing either delay, and header check."""
     is_data = F.col("src_row") != 1

@@ -55,6 +55,11 @@ def test_raw_csv_files(spark):
         (3, "2008-01-02", "AA", 12, "ORD", "JFK", 700, -3.0, 905, None)
     assert [r.dest for r in typed] == ["JFK", "JFK", "JFK"]
     assert typed[1].dep_time is None and typed[1].arr_delay is None
+    stored = cleaning.clean_csv_folder(spark, folder, os.path.join(tempfile.mkdtemp(prefix="clean-"), "t"), "2008")
+    assert_same(rows_of(stored), rows_of(cleaning.clean_flight_rows(rows)))
+    as_text = cleaning.clean_csv_folder(spark, folder, os.path.join(tempfile.mkdtemp(prefix="clean-"), "t"),
+                                        "2008", as_text=True)
+    assert as_text.count() == 3
     text = cleaning.export_text_lines(rows.withColumn("src_row", F.lit(2))).collect()
     assert text[0].line == "3,2008-01-02,AA,12,ORD,JFK,0700,-3.00,0905,false"
     assert text[1].line == "3,2008-01-02,AA,12,ORD,JFK,false,false,false,false"

@@ -19,14 +19,15 @@ MODULES = [rankings, delays, itineraries, cleaning, serving, messages, network,
 
 
 def batch_jobs() -> dict:
-    """Every public function of the batch modules that takes (spark, folder, ...)."""
+    """Every public function of the batch modules that runs from (spark, folder) alone."""
     jobs = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "folder"] and rest_have_defaults:
                 jobs[name] = fn
     return jobs
 

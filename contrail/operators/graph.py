@@ -44,11 +44,12 @@ def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     Level h+1 is level h extended by one edge, minus pairs already reached.  The
     loop ends when a level is empty (after at most the graph's diameter steps).
     """
-    edges = edges.where(F.col("src") != F.col("dst"))
+    # The edges are read once, not once per level.
+    edges = _materialize(edges.where(F.col("src") != F.col("dst")))
     frontier = edges.select(F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
                             F.lit(1).alias("hops"))
-    reached = _materialize(frontier)
-    frontier = reached
+    # `reached` is the union of the stored levels; each level is stored once.
+    reached = frontier
     hops = 1
     while max_hops is None or hops < max_hops:
         hops += 1
@@ -61,7 +62,7 @@ def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
         step = _materialize(step)
         if step.isEmpty():
             break
-        reached = _materialize(reached.unionByName(step))
+        reached = reached.unionByName(step)
         frontier = step
     return reached
 
@@ -72,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Min-label propagation: every node repeatedly takes the smallest label among
     itself and its neighbours until no label changes.
     """
-    links = edges.where(F.col("src") != F.col("dst"))
+    links = _materialize(edges.where(F.col("src") != F.col("dst")))
     undirected = links.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         links.select(F.col("dst").alias("u"), F.col("src").alias("v"))).distinct()
     undirected = _materialize(undirected)

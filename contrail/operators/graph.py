@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 from contrail.session import shared_root
 
 
+def route_pairs(flights: DataFrame) -> DataFrame:
+    """Flights per (origin, dest) pair, NULL endpoints included, from one scan, stored.
+
+    Nodes, edges and edge weights of the route network are all derived from this
+    small table, so graph jobs read the flight table once.
+    """
+    shared_root(flights.sparkSession)
+    return (flights.groupBy("origin", "dest").agg(F.count("*").alias("flights"))
+            .where(F.col("origin").isNotNull() | F.col("dest").isNotNull())
+            .checkpoint(eager=True))
+
+
 def route_edges(flights: DataFrame) -> DataFrame:
     """Distinct directed edges (src, dst) with both endpoints present."""
     return (flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.graph import airports, connected_components, hop_distances, pagerank, route_edges
+from contrail.operators.graph import (
+    airports, connected_components, hop_distances, pagerank, route_edges, route_pairs,
+)
 from contrail.sources.tables import flights as read_flights
 
 
@@ -22,7 +24,8 @@ def airport_hop_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_components(flights: DataFrame) -> DataFrame:
     """Each airport with the smallest airport code of its undirected connected part."""
-    labels = connected_components(airports(flights), route_edges(flights))
+    pairs = route_pairs(flights)
+    labels = connected_components(airports(pairs), route_edges(pairs))
     return labels.select(F.col("node").alias("airport"), F.col("label").alias("component"))
 
 
@@ -33,10 +36,11 @@ def route_graph_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_scores(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airports over routes weighted by their number of flights."""
-    edges = (flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-             .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-             .agg(F.count("*").cast("double").alias("w")))
-    return pagerank(airports(flights), edges, damping)
+    pairs = route_pairs(flights)
+    edges = (pairs.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
+             .select(F.col("origin").alias("src"), F.col("dest").alias("dst"),
+                     F.col("flights").cast("double").alias("w")))
+    return pagerank(airports(pairs), edges, damping)
 
 
 def airport_pagerank(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,9 @@ def _col(c) -> Column:
 
 
 def is_int_text(c) -> Column:
-    return _col(c).rlike(INT_PATTERN)
+    """Integer text that fits an INT."""
+    c = _col(c)
+    return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()
 
 
 def is_decimal_text(c) -> Column:
@@ -39,7 +41,7 @@ def is_date_text(c) -> Column:
 def parse_int(c) -> Column:
     """Integer text to INT; NULL when not an integer or out of range."""
     c = _col(c)
-    return F.when(is_int_text(c), c.try_cast("int"))
+    return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
 def parse_decimal(c) -> Column:

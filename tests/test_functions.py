@@ -87,3 +87,11 @@ def test_rounding_text_keeps_sign_like_printf(spark, places):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r.t for r in df.select(fixed_decimals_text("x", places).alias("t")).collect()]
     assert got == [f"%.{places}f" % v for v in values]
+
+
+def test_out_of_range_integer_is_not_accepted(spark):
+    line = "1,2008-01-01,AA,99999999999,ORD,JFK,0700,-3.00,0900,1.00"
+    df = spark.createDataFrame([(line,)], "line string").withColumn("f", split_line("line"))
+    row = df.select(F.coalesce(accepted_line(F.col("f")), F.lit(False)).alias("acc"),
+                    *decoded_fields(F.col("f"))).first()
+    assert row.acc is False and row.flight_num is None

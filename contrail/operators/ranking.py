@@ -36,9 +36,3 @@ def ranked_members(df: DataFrame, group: Sequence[str], member: str, order: Sequ
             .agg(F.array_sort(F.collect_list(F.struct("_pos", member))).alias("_items"))
             .select(*group, F.transform("_items", lambda x: x[member]).alias(out)))
 
-
-def ranked_rows(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                rank_col: str = "rank") -> DataFrame:
-    """Per group, the first `k` rows in `order`, numbered in `rank_col`."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)

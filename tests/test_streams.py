@@ -201,3 +201,32 @@ def test_rankings_publish_each_batch(spark, split_log, small_dir, tmp_path):
     rows = spark.read.parquet(published)
     # Every batch published the full current ranking; the last one equals the result.
     assert rows.count() >= latest_snapshot(spark, f"{out}/result").count() * 2
+
+
+def test_file_stream_reads_each_file_once_across_restart(spark, small_dir, tmp_path):
+    table = pq.read_table(table_path(small_dir, "flight_files")).to_pylist()
+    by_path: dict[str, list] = {}
+    for row in sorted(table, key=lambda r: (r["path"], r["line_no"])):
+        by_path.setdefault(row["path"], []).append(row["line"])
+    counts = Counter()
+    for lines in by_path.values():
+        for line in lines:
+            f = line.split(",")
+            for i in (4, 5):
+                if len(f) > i and f[i] not in ("", "false"):
+                    counts[f[i]] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+    folder = tmp_path / "files"
+    folder.mkdir()
+    out = str(tmp_path / "out")
+    paths = sorted(by_path)
+    half = len(paths) // 2
+    for i, path in enumerate(paths):
+        if i == half:
+            jobs.run_once(jobs.start_busiest_airports(queries.flight_text_stream(spark, str(folder)), out,
+                                                      jobs.ONCE, show=False))
+        (folder / f"file{i:04d}.txt").write_text("\n".join(by_path[path]) + "\n")
+    jobs.run_once(jobs.start_busiest_airports(queries.flight_text_stream(spark, str(folder)), out,
+                                              jobs.ONCE, show=False))
+    got = [(r.airport, r.flights) for r in latest_snapshot(spark, f"{out}/result").orderBy("rank").collect()]
+    assert got == want

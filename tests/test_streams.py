@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.heavy_hitters import heavy_hitters
 from contrail.plans import sql
-from contrail.sources.messages import message_file_stream, message_lines
+from contrail.sources.messages import kafka_stream, message_file_stream, message_lines
 from contrail.sources.tables import read_table, table_path
 from contrail.streaming import cli, jobs, queries, sinks
 from contrail.streaming.sinks import latest_per_key, latest_snapshot
@@ -230,3 +230,10 @@ def test_file_stream_reads_each_file_once_across_restart(spark, small_dir, tmp_p
                                               jobs.ONCE, show=False))
     got = [(r.airport, r.flights) for r in latest_snapshot(spark, f"{out}/result").orderBy("rank").collect()]
     assert got == want
+
+
+def test_kafka_source_needs_the_connector(spark):
+    # No Kafka connector is on this classpath: the reader is built, and loading names the source.
+    with pytest.raises(Exception) as err:
+        kafka_stream(spark, "localhost:9092", min_partitions=8)
+    assert "kafka" in str(err.value).lower()

@@ -42,8 +42,8 @@ def test_itinerary_year_reaches_the_scan(spark, small_dir):
 
 
 def test_lookup_airports_reach_the_scan(spark, small_dir):
-    plan = plan_of(itineraries.itinerary_lookup(spark, small_dir, "YWL", "CZV"))
-    assert "EqualTo(origin,YWL)" in plan and "EqualTo(dest,CZV)" in plan
+    plan = plan_of(itineraries.itinerary_lookup(spark, small_dir, "AAA", "BBB"))
+    assert "EqualTo(origin,AAA)" in plan and "EqualTo(dest,BBB)" in plan
 
 
 def test_top_k_is_taken_per_partition(spark, small_dir):

@@ -1,6 +1,6 @@
 """Run a batch job over a folder of tables and store its result.
 
-    python -m contrail JOB --tables FOLDER --out PATH [--format parquet|csv|json] [--show N]
+    python -m contrail JOB --tables FOLDER [--out PATH] [--format parquet|csv|json] [--show N] [--explain]
 
 JOB is any job of the batch modules (see `python -m contrail --list`).  The
 tables are read from FOLDER/<name>.parquet; the result is written to PATH.
@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("--tables is required")
     spark = SparkSession.builder.appName(f"contrail-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

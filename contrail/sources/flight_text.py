@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.parse import (
-    accepted_line, decoded_fields, file_name, split_line,
-)
-from contrail.schema import MISSING
+from contrail.functions.parse import decoded_fields, field, file_name, split_line
+from contrail.schema import LINE_FIELD_NAMES, MISSING
 
 FLIGHT_FILE_PREFIX = "flights_"
 
@@ -45,13 +43,14 @@ def with_line_status(lines: DataFrame) -> DataFrame:
     A line is accepted when it has exactly ten fields, each `false` or a valid value
     of its type; it is complete when accepted and no field is `false`.
     """
-    fields = split_line("line")
-    with_fields = lines.withColumn("_fields", fields)
-    acc = accepted_line(F.col("_fields"))
-    no_missing = F.forall(F.col("_fields"), lambda f: f != MISSING)
-    return (with_fields
-            .withColumn("accepted", F.coalesce(acc, F.lit(False)))
+    fields = F.col("_fields")
+    decoded = lines.withColumn("_fields", split_line("line")).select("*", *decoded_fields(fields))
+    # A field is valid when it is `false` or decoded to a value, so each field is parsed once.
+    valid = F.size(fields) == len(LINE_FIELD_NAMES)
+    for i, name in enumerate(LINE_FIELD_NAMES):
+        valid = valid & ((field(fields, i) == MISSING) | F.col(name).isNotNull())
+    no_missing = F.forall(fields, lambda f: f != MISSING)
+    return (decoded.withColumn("accepted", F.coalesce(valid, F.lit(False)))
             .withColumn("complete", F.col("accepted") & no_missing)
-            .select("*", *decoded_fields(F.col("_fields")))
             .drop("_fields"))
 

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.format import fixed_decimals_text, round_half_even_decimal
-from contrail.functions.parse import accepted_line, decoded_fields, field, parse_date, split_line, usable_field
+from contrail.functions.parse import field, parse_date, split_line, usable_field
 from contrail.operators.heavy_hitters import DEFAULT_CAPACITY, merge_counts
 from contrail.operators.ranking import ranked_members, top_k
 from contrail.plans.messages import complete_flight_values, leaderboard, print_lines
 from contrail.plans.rankings import RANK_COLUMNS
 from contrail.schema import LINE_FIELD_NAMES, RANK_SIZE
+from contrail.sources.flight_text import with_line_status
 from contrail.sources.messages import endpoint_mentions, message_lines
 from contrail.streaming.sinks import (
     batch_path, changelog_sink, latest_snapshot, serving_upsert, snapshot_sink, write_batch,
@@ -231,15 +232,14 @@ def start_ingest(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS
     dropped using checkpointed state; each batch's two outputs are rewritten whole
     on a replay, so restarts neither lose nor repeat rows.
     """
-    lines = message_lines(distinct_messages(messages, max_redelivery_delay))
-    marked = lines.withColumn("accepted", F.coalesce(accepted_line(F.col("fields")), F.lit(False)))
+    lines = message_lines(distinct_messages(messages, max_redelivery_delay)).drop("fields")
+    marked = with_line_status(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             good = batch.where("accepted").select(
-                "partition", "offset", *decoded_fields(F.col("fields")),
-                F.col("timestamp").alias("publish_time"))
+                "partition", "offset", *LINE_FIELD_NAMES, F.col("timestamp").alias("publish_time"))
             bad = batch.where(~F.col("accepted")).select(
                 "partition", "offset", F.col("line").alias("value"), F.col("timestamp").alias("publish_time"))
             write_batch(good, f"{out}/flights", batch_id)

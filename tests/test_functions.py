@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -95,3 +96,16 @@ def test_out_of_range_integer_is_not_accepted(spark):
     row = df.select(F.coalesce(accepted_line(F.col("f")), F.lit(False)).alias("acc"),
                     *decoded_fields(F.col("f"))).first()
     assert row.acc is False and row.flight_num is None
+
+
+def test_parsers_on_random_text(spark):
+    # Random short strings over digits, signs, dots, exponents, spaces and letters.
+    rng = random.Random(12)
+    alphabet = "0123456789+-.eE xA"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 7))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", parse_decimal("t").alias("d"), parse_int("t").alias("i")).collect()
+    for r in rows:
+        assert r.d == py_decimal(r.t), r
+        fits = re.fullmatch(r"[+-]?\d+", r.t) and -2**31 <= int(r.t) < 2**31
+        assert r.i == (int(r.t) if fits else None), r

@@ -64,16 +64,20 @@ def clean_flights(spark: SparkSession, folder: str, suffix: str = "", out: str |
     return spark.read.parquet(out)
 
 
-def export_text_lines(rows: DataFrame, suffix: str = "") -> DataFrame:
-    """Raw export rows as flight text lines: ten fields, `false` for missing, text kept.
+def raw_text_lines(rows: DataFrame) -> DataFrame:
+    """Raw export data rows as flight text lines: ten fields, `false` for missing, text kept.
 
     A value holding a comma is enclosed in double quotes.
     """
-    rows = data_rows(select_export_files(rows, suffix))
     values = [or_missing(quoted_csv_value(c)) for c in _raw_flight_values(rows)]
     return rows.select(F.concat_ws(",", *values).alias("line"))
 
 
+def export_text_lines(rows: DataFrame, suffix: str = "") -> DataFrame:
+    """Export rows of the files named `*<suffix>.csv`, headers skipped, as flight text lines."""
+    return raw_text_lines(data_rows(select_export_files(rows, suffix)))
+
+
 def clean_flights_text(spark: SparkSession, folder: str, suffix: str = "", out: str | None = None) -> DataFrame:
     """Turn raw on-time exports into headerless flight text files."""
     lines = export_text_lines(read_table(spark, folder, "ontime_export"), suffix)
@@ -95,8 +99,7 @@ def clean_csv_folder(spark: SparkSession, folder: str, out: str, suffix: str = "
     """
     rows = read_raw_csv(spark, folder, suffix)
     if as_text:
-        values = [or_missing(quoted_csv_value(c)) for c in _raw_flight_values(rows)]
-        rows.select(F.concat_ws(",", *values).alias("line")).write.mode("errorifexists").text(out)
+        raw_text_lines(rows).write.mode("errorifexists").text(out)
         return spark.read.text(out).withColumnRenamed("value", "line")
     clean_flight_rows(rows).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

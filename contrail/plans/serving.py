@@ -154,10 +154,11 @@ def changed_rankings(served: DataFrame, fresh: DataFrame, rank_col: str) -> Data
     return both.where(differs).select("airport", change.alias("change"), "old_rank", "new_rank")
 
 
-def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Airports whose served carrier ranking differs from a fresh one."""
-    fresh = rank_by_airport(read_table(spark, folder, "flight_files"), "carrier")
-    return changed_rankings(read_table(spark, folder, SERVED_TABLES["carrier"]), fresh, "carrier_rank")
+def ranking_changes(spark: SparkSession, folder: str, member: str = "carrier") -> DataFrame:
+    """Airports whose served carrier (or destination) ranking differs from a fresh one."""
+    fresh = rank_by_airport(read_table(spark, folder, "flight_files"), member)
+    rank_col = RANK_COLUMNS[member]
+    return changed_rankings(read_table(spark, folder, SERVED_TABLES[member]), fresh, rank_col)
 
 
 def ranking_dump_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

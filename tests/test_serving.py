@@ -68,3 +68,13 @@ def test_ranking_changes_of_identical_tables_is_empty(spark, small_dir):
     served = fresh.limit(3)
     changes = serving.changed_rankings(served, fresh, "carrier_rank")
     assert changes.where(F.col("change") == "added").count() == fresh.count() - 3
+
+
+def test_destination_ranking_changes(spark, small_dir):
+    changes = serving.ranking_changes(spark, small_dir, "destination")
+    fresh = rankings.rank_by_airport(read_table(spark, small_dir, "flight_files"), "destination")
+    served = read_table(spark, small_dir, "served_destination_rank")
+    same = served.join(fresh, served["airport"] == fresh["airport"]) \
+        .where(served["destination_rank"] == fresh["destination_rank"]).count()
+    everyone = served.select("airport").unionByName(fresh.select("airport")).distinct().count()
+    assert changes.count() == everyone - same

@@ -1,6 +1,6 @@
 """Run a streaming job as a standalone application until it is stopped.
 
-    spark-submit -m contrail.streaming.cli JOB --out FOLDER
+    python -m contrail.streaming.cli JOB --out FOLDER
         (--kafka HOST:PORT [--topic flights] | --messages FOLDER | --files FOLDER)
         [--served TABLE] [--once] [--publish FORMAT --publish-option KEY=VALUE ...]
 

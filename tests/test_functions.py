@@ -41,6 +41,7 @@ def test_parsers(spark):
 
 
 def test_line_rules(spark):
+    # Made-up flight lines, one per rule.
     lines = [
         "1,2008-01-01,AA,12,ORD,JFK,0700,-3.00,0900,1.00",     # complete
         "1,2008-01-01,AA,12,ORD,JFK,0700,false,0900,false",    # accepted, not complete
@@ -91,6 +92,7 @@ def test_rounding_text_keeps_sign_like_printf(spark, places):
 
 
 def test_out_of_range_integer_is_not_accepted(spark):
+    # A made-up line whose flight number does not fit an INT.
     line = "1,2008-01-01,AA,99999999999,ORD,JFK,0700,-3.00,0900,1.00"
     df = spark.createDataFrame([(line,)], "line string").withColumn("f", split_line("line"))
     row = df.select(F.coalesce(accepted_line(F.col("f")), F.lit(False)).alias("acc"),

@@ -75,6 +75,7 @@ def test_carriers_by_airport_stream(spark):
     assert got == {"ORD": ["UA", "DL", "AA"], "JFK": ["DL", "UA", "AA"], "LAX": ["AA"], "SFO": ["AA"]}
 
 
+# Made-up ranking dump lines, including noise and a lower-case airport.
 @pytest.mark.parametrize("line,width,airport,codes", [
     ("(ORD,{(UA),(9E),(PA (1))})", 2, "ORD", ["UA", "9E", "PA"]),
     ("(SFO,{(ABC),(DL)})", 2, "SFO", ["AB", "DL"]),

@@ -54,9 +54,10 @@ def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeli
 def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, seed: int = 7):
     """Fit on a random split and score the held-out part.
 
-    Returns (model, metrics) where metrics has one row: training and test sizes,
-    the test set's late share, area under the ROC curve, accuracy at 0.5 and the
-    accuracy of always predicting the majority class.
+    Returns (model, metrics) where metrics has one row: the optimiser's
+    iterations, training and test sizes, the test set's late share, area under
+    the ROC curve, accuracy at 0.5 and the accuracy of always predicting the
+    majority class.
     """
     examples = late_arrival_examples(flights)
     train, test = examples.randomSplit([1.0 - test_fraction, test_fraction], seed)

@@ -237,3 +237,42 @@ def test_kafka_source_needs_the_connector(spark):
     with pytest.raises(Exception) as err:
         kafka_stream(spark, "localhost:9092", min_partitions=8)
     assert "kafka" in str(err.value).lower()
+
+
+def test_union_stream_counts_both_sources_once_across_restart(spark, split_log, small_dir, tmp_path):
+    file_rows = pq.read_table(table_path(small_dir, "flight_files")).to_pylist()
+    message_values = [v.decode() if v is not None else None
+                      for v in pq.read_table(table_path(small_dir, "flight_events")).column("value").to_pylist()]
+    counts = Counter()
+    for line in [r["line"] for r in file_rows] + [v for v in message_values if v is not None]:
+        f = line.split(",")
+        for i in (4, 5):
+            if len(f) > i and f[i] not in ("", "false"):
+                counts[f[i]] += 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+    by_path: dict[str, list] = {}
+    for row in file_rows:
+        by_path.setdefault(row["path"], []).append(row["line"])
+    files, live = tmp_path / "files", tmp_path / "live"
+    files.mkdir()
+    live.mkdir()
+    out = str(tmp_path / "out")
+
+    def start():
+        lines = message_lines(message_file_stream(spark, str(live), 1)).select("line", "fields") \
+            .unionByName(queries.flight_text_stream(spark, str(files), 1).select("line", "fields"))
+        return jobs.start_busiest_airports(lines, out, jobs.ONCE, show=False)
+
+    paths = sorted(by_path)
+    for i, path in enumerate(paths[: len(paths) // 2]):
+        (files / f"file{i:04d}.txt").write_text("\n".join(by_path[path]) + "\n")
+    for path in split_log[:2]:
+        os.link(path, live / os.path.basename(path))
+    jobs.run_once(start())
+    for i, path in enumerate(paths[len(paths) // 2:], start=len(paths) // 2):
+        (files / f"file{i:04d}.txt").write_text("\n".join(by_path[path]) + "\n")
+    for path in split_log[2:]:
+        os.link(path, live / os.path.basename(path))
+    jobs.run_once(start())
+    got = [(r.airport, r.flights) for r in latest_snapshot(spark, f"{out}/result").orderBy("rank").collect()]
+    assert got == want

@@ -78,3 +78,12 @@ def test_destination_ranking_changes(spark, small_dir):
         .where(served["destination_rank"] == fresh["destination_rank"]).count()
     everyone = served.select("airport").unionByName(fresh.select("airport")).distinct().count()
     assert changes.count() == everyone - same
+
+
+def test_merge_jobs_store_a_new_version(spark, small_dir, tmp_path):
+    out = str(tmp_path / "carrier_rank_v2")
+    stored = serving.upsert_carrier_rankings(spark, small_dir, out)
+    again = spark.read.parquet(out)
+    assert_same(rows_of(again), rows_of(stored))
+    served = read_table(spark, small_dir, "served_carrier_rank")
+    assert stored.count() >= served.count()

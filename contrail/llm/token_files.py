@@ -35,7 +35,7 @@ COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 15
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -52,9 +52,13 @@ def pack(ids: np.ndarray) -> bytes:
 
     # For every place, the selector that takes the most ids from there on.
     selector = np.full((blocks, BLOCK), ESCAPE, np.int8)
+    bits = np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), padded.ravel(), side="right").astype(np.uint8).reshape(padded.shape)
+    narrow = np.bincount(bits[:, :BLOCK].ravel(), minlength=62).cumsum()
+    wide = np.zeros((blocks, BLOCK + 61), np.int16)
     for s in range(ESCAPE - 1, 0, -1):
-        wide = np.zeros((blocks, BLOCK + 61), np.int16)
-        np.cumsum(padded >> np.uint64(WIDTHS[s]) != 0, axis=1, out=wide[:, 1:])
+        if not narrow[WIDTHS[s]]:
+            break  # no id is that narrow
+        np.cumsum(bits > WIDTHS[s], axis=1, dtype=np.int16, out=wide[:, 1:])
         selector[wide[:, COUNTS[s]:BLOCK + COUNTS[s]] == wide[:, :BLOCK]] = s
     # All blocks advance word by word together.
     at, live, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
@@ -137,7 +141,7 @@ class WordEncoder:
         spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([^\pL\pM\s'])", r"\1 \2")
         words = pc.ascii_split_whitespace(spaced)
         coded = words.flatten().dictionary_encode()
-        unique = coded.dictionary.to_pylist()
+        unique = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         missing = [w for w in unique if w not in self.known]
@@ -167,13 +171,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     Null ids come first; rows with the same id are ordered by a hash of their text.  A null or empty
     text has the end id alone.  An empty table gives a file set without chunks.  Other columns are
-    ignored.  Tasks stream their texts and hold about a megabyte of them at a time.
+    ignored.  Tasks stream their texts and hold about four megabytes of them at a time.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, chunk, first = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for start, end, _, _ in text_slices(texts):
+            for start, end, _, _ in text_slices(texts, 4_000_000):
                 ids, lengths = encoder.encode(texts.slice(start, end - start))
                 closed = np.full(len(ids) + len(lengths), end_id, np.uint32)
                 closed[np.arange(len(ids)) + np.repeat(np.arange(len(lengths)), lengths)] = ids

@@ -21,7 +21,7 @@ from contrail.sources.tables import read_table
 
 PASSAGE_WORDS, SIZES, BUCKETS, DIMENSIONS = 8, (3, 4, 5), 1 << 18, 12
 #: Labelled texts that the model is fitted on, at most, for each label, and their characters.
-SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 4_000_000
+SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 2_500_000
 
 
 def passages(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +76,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 100
     grams, homes, owners, table, first = [], [], [], letter_table(), 0
     for start, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
         g, h, o = passages(data, offsets, table)
-        grams.append(g), homes.append(h + first), owners.append(o + start)
+        grams.append(g), homes.append((h + first).astype(np.int32)), owners.append(o + start)
         first += len(o)
     g, h, owner = np.concatenate(grams), np.concatenate(homes), np.concatenate(owners)
     sizes = np.maximum(np.bincount(h, minlength=first), 1)
@@ -101,10 +101,10 @@ def fit(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 100
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
-    """At most 2000 texts of each label, picked by a hash of the id, with at most 4 million characters a label.
+    """At most 1500 texts of each label, picked by a hash of the id, with at most 2.5 million characters a label.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1).  Ids are picked first, so that
-    only the picked texts travel.  Texts of over 80,000 characters are not used for training.
+    only the picked texts travel.  Texts of over 50,000 characters are not used for training.
     """
     sized = docs.select("doc_id", F.length("text").alias("n")).where(F.col("n").between(1, SAMPLE_CHARS // 50)).join(labels, "doc_id")
     picked = []
@@ -116,7 +116,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list
                 picked.append((row["doc_id"], label))
     ids = docs.sparkSession.createDataFrame(picked, T.StructType([docs.schema["doc_id"], T.StructField("toxic", T.IntegerType())]))
     rows = docs.where(F.length("text").between(1, SAMPLE_CHARS // 50)).join(
-        F.broadcast(ids), "doc_id").select("text", "toxic").distinct().collect()  # at most 4000 ids
+        F.broadcast(ids), "doc_id").select("text", "toxic").distinct().collect()  # at most 3000 ids
     rows.sort()
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
 

@@ -28,7 +28,7 @@ from contrail.sources.tables import read_table
 COUNTERS, PARTS = 1 << 20, 16
 #: Bits of the filter that says which sets are needed, whatever the number of documents.
 FILTER_WORDS = 1 << 17
-BITMAP, PIVOTS, EARLIER = 8, 6, 64
+BITMAP, PIVOTS, EARLIER = 8, 6, 8
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,7 +113,14 @@ def _bitmaps(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 def _batch(columns: dict[str, tuple[np.ndarray | list | None, pa.DataType]], n: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.nulls(n, kind) if values is None else pa.array(values, kind) for values, kind in columns.values()], list(columns))
+        [values if isinstance(values, pa.Array) else pa.nulls(n, kind) if values is None else pa.array(values, kind)
+         for values, kind in columns.values()], list(columns))
+
+
+def _lists(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """64-bit integers as an array of lists of the given sizes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
 def _least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -160,7 +167,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"id": pa.int64(), "n": pa.int32(), "key": pa.int64(), "check": pa.int64(), "part": pa.int32(), "counts": pa.binary()}
+        kinds = {"id": pa.int64(), "n": pa.int32(), "key": pa.int64(), "check": pa.int64(), "bits": pa.list_(pa.int64()),
+                 "part": pa.int32(), "counts": pa.binary()}
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for start, end, data, offsets in text_slices(batch.column(1)):
@@ -168,13 +176,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 counts += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 sizes = np.bincount(owner, minlength=end - start)
                 key, check = _keys(grams, sizes)
-                values = {"id": batch.column(0).slice(start, end - start), "n": sizes, "key": key, "check": check, "part": None, "counts": None}
+                values = {"id": batch.column(0).slice(start, end - start), "n": sizes, "key": key, "check": check,
+                          "bits": _lists(_bitmaps(grams, owner, end - start).ravel(), np.full(end - start, BITMAP)), "part": None, "counts": None}
                 yield _batch({k: (values[k], kinds[k]) for k in kinds}, end - start)
         if counts.any():
             values = dict.fromkeys(kinds) | {"part": np.arange(PARTS), "counts": [x.tobytes() for x in np.split(counts, PARTS)]}
             yield _batch({k: (values[k], kinds[k]) for k in kinds}, PARTS)
 
-    described = store(texts.mapInArrow(describe, "id long, n int, key long, check long, part int, counts binary"), "described")
+    described = store(texts.mapInArrow(describe, "id long, n int, key long, check long, bits array<long>, part int, counts binary"), "described")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -209,30 +218,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = prefix.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("gram")
     shared = store(prefix.join(common, "gram").distinct(), "shared")
 
-    # The sets of documents that share an n-gram with others; the filter may let a few more through.
-    slot = F.pmod(F.shiftright("key", 6), F.lit(FILTER_WORDS))
-    marks = np.zeros(FILTER_WORDS, np.int64)
-    for at, bits in shared.groupBy(slot.alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).collect():
-        marks[at] = bits
-    needed = spark.sparkContext.broadcast(marks)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for start, end, data, offsets in text_slices(batch.column(1)):
-                grams, owner = ngram_sets(data, offsets, words)
-                sizes = np.bincount(owner, minlength=end - start)
-                key, _ = _keys(grams, sizes)
-                wanted = (needed.value[(key >> 6) % FILTER_WORDS] >> (key & 63)) & 1 == 1
-                rows = [i for i in np.flatnonzero(wanted & (sizes > 0)) if int(key[i]) not in seen and not seen.add(int(key[i]))]
-                if rows:
-                    ends, bitmaps = np.concatenate([[0], np.cumsum(sizes)]), _bitmaps(grams, owner, end - start)
-                    yield _batch({
-                        "key": (key[rows], pa.int64()), "n": (sizes[rows], pa.int32()), "bits": (list(bitmaps[rows]), pa.list_(pa.int64())),
-                        "grams": ([grams[ends[i]:ends[i + 1]].view(np.int64) for i in rows], pa.list_(pa.int64()))}, len(rows))
-
-    found = store(texts.mapInArrow(sets, "key long, n int, bits array<long>, grams array<long>").dropDuplicates(["key"]), "sets")
-    info = found.select("key", "n", "bits")
+    info = described.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
 
     # Every shared n-gram of a document, with the shared ones before it: a pair is looked at where it first meets.
     listed = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("all")).join(info, "key")
@@ -247,10 +233,33 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 & (a["n"] + b["n"] - differing >= 2 * least) & ~F.arrays_overlap(a["earlier"], b["earlier"]))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        left = found.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("grams").alias("grams_a"))
-        right = found.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("grams").alias("grams_b"))
-        both = pairs.distinct().join(left, "a").join(right, "b")
-        return both.where(F.size(F.array_intersect("grams_a", "grams_b")) >= _least_overlap(F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+        """The pairs that are links.  Their sets are made from the texts again, so no others are ever stored."""
+        pairs = store(pairs.distinct(), "pairs")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+        slot = F.pmod(F.shiftright("key", 6), F.lit(FILTER_WORDS))
+        bits = members.groupBy(slot.alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
+        marks = np.zeros(FILTER_WORDS, np.int64)
+        for at, word in bits.collect():  # at most 131,072 rows; the filter may let a few more sets through
+            marks[at] = word
+        needed = spark.sparkContext.broadcast(marks)
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start, end, data, offsets in text_slices(batch.column(1)):
+                    grams, owner = ngram_sets(data, offsets, words)
+                    sizes = np.bincount(owner, minlength=end - start)
+                    key, _ = _keys(grams, sizes)
+                    first = np.zeros(len(key), bool)
+                    first[np.unique(key, return_index=True)[1]] = True
+                    wanted = first & (sizes > 0) & ((needed.value[(key >> 6) % FILTER_WORDS] >> (key & 63)) & 1 == 1)
+                    if wanted.any():
+                        yield _batch({"key": (key[wanted], pa.int64()), "grams": (_lists(grams[wanted[owner]], sizes[wanted]), None)}, int(wanted.sum()))
+
+        found = store(texts.mapInArrow(sets, "key long, grams array<long>").dropDuplicates(["key"]), "sets")
+        both = pairs.join(found.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a").join(
+            found.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b")
+        return both.where(F.size(F.array_intersect("grams_a", "grams_b")) >= _least_overlap(
+            F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
 
     a, b = F.col("node"), F.col("other")
     pair = [F.least(a["key"], b["key"]).alias("a"), F.greatest(a["key"], b["key"]).alias("b")]

@@ -7,6 +7,8 @@ input partition before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +18,8 @@ from contrail.schema import FLIGHT_TABLE_COLUMNS
 
 
 def complete_rows(flights: DataFrame) -> DataFrame:
-    """Rows of the typed flight table with all ten columns present."""
-    return flights.dropna(how="any", subset=FLIGHT_TABLE_COLUMNS)
+    """Rows of the typed flight table with all ten columns non-null (NaN is a value)."""
+    return flights.where(reduce(and_, [F.col(c).isNotNull() for c in FLIGHT_TABLE_COLUMNS]))
 
 
 def endpoint_counts(df: DataFrame, origin: str = "origin", dest: str = "dest",

@@ -50,7 +50,7 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
+def hop_distances(edges: DataFrame) -> DataFrame:
     """Fewest edges from every node to every other reachable node (breadth-first search).
 
     Level h+1 is level h extended by one edge, minus pairs already reached.  The
@@ -63,7 +63,7 @@ def hop_distances(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     # `reached` is the union of the stored levels; each level is stored once.
     reached = frontier
     hops = 1
-    while max_hops is None or hops < max_hops:
+    while True:
         hops += 1
         step = (frontier.join(edges, frontier["to_airport"] == edges["src"])
                 .select("from_airport", F.col("dst").alias("to_airport"))
@@ -137,5 +137,7 @@ def pagerank(nodes: DataFrame, weighted_edges: DataFrame, damping: float = 0.85,
             checked = scores
             if change < rel_tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select("airport", (F.col("score") / F.lit(total)).alias("score"))

@@ -207,6 +207,7 @@ def write_by_year(flights: DataFrame, out: str, max_records_per_file: int = 5_00
     capped at `max_records_per_file` rows.
     """
     (flights.withColumn("year", F.year("dep_date"))
+     .hint("rebalance", "year")  # gathers each year into few files; large years are split again
      .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("year").parquet(out))
 

@@ -10,10 +10,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans.delays import departure_hour, route_monthly_means
+from contrail.plans.delays import route_monthly_means
 from contrail.session import new_work_dir
 from contrail.sources.tables import flights as read_flights
 
@@ -21,6 +21,12 @@ LATE_MINUTES = 15
 CATEGORICAL = ["airline", "origin", "dest", "route", "month", "day_of_week", "hour"]
 
 
+def scheduled_hour(dep_time: Column, dep_delay: Column) -> Column:
+    """Scheduled departure hour: the actual time less the delay, across midnight; without a delay, the actual hour."""
+    minutes = F.floor(dep_time / 100) * 60 + dep_time % 100 - F.coalesce(dep_delay, F.lit(0.0))
+    return F.floor(F.pmod(minutes, F.lit(1440)) / 60).cast("int")
+
+
 def late_arrival_examples(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """Labelled examples: late = arrival delay of `late_minutes` or more."""
     rows = flights.where(F.col("arr_delay").isNotNull() & F.col("dep_date").isNotNull()
@@ -31,11 +37,11 @@ def late_arrival_examples(flights: DataFrame, late_minutes: int = LATE_MINUTES)
         F.concat_ws(">", "origin", "dest").alias("route"),
         F.month("dep_date").cast("string").alias("month"),
         F.dayofweek("dep_date").cast("string").alias("day_of_week"),
-        departure_hour("dep_time").cast("string").alias("hour"),
+        scheduled_hour(F.col("dep_time"), F.col("dep_delay")).cast("string").alias("hour"),
         (F.col("arr_delay") >= late_minutes).cast("double").alias("label"))
 
 
-def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
+def late_arrival_pipeline(reg_param: float = 0.01, max_iter: int = 500) -> Pipeline:
     """One-hot encoded carrier, airports, route, month, weekday and hour into logistic regression.
 
     Codes unseen in training map to an extra "unknown" slot instead of failing.
@@ -61,13 +67,12 @@ def train_late_arrival_model(flights: DataFrame, test_fraction: float = 0.2, see
     """
     examples = late_arrival_examples(flights)
     train, test = examples.randomSplit([1.0 - test_fraction, test_fraction], seed)
-    # The optimiser passes over the training rows once per iteration; spread them over
-    # every task slot when the input arrives in fewer splits than that.
-    slots = flights.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < slots:
-        train = train.repartition(slots)
-    train = train.persist()
-    model = late_arrival_pipeline().fit(train)
+    # The optimiser passes over the training rows once per iteration; they are spread evenly over the task slots.
+    train = train.repartition(flights.sparkSession.sparkContext.defaultParallelism).persist()
+    pipeline = late_arrival_pipeline()
+    model = pipeline.fit(train)
+    if model.stages[-1].summary.totalIterations >= pipeline.getStages()[-1].getMaxIter():
+        raise RuntimeError("the classifier did not converge")
     train_rows = train.count()
     train.unpersist()
     scored = model.transform(test).select("label", "rawPrediction", "prediction").persist()
@@ -95,30 +100,25 @@ def arrival_delay_classifier(spark: SparkSession, folder: str, out: str | None =
     return metrics
 
 
-def route_forecasts(flights: DataFrame, window: int = 6) -> DataFrame:
-    """Per route, next month's mean arrival delay from a linear trend over recent months.
+def route_forecasts(flights: DataFrame, steadiness: float = 12.0) -> DataFrame:
+    """Per route, the mean arrival delay to expect in the month after the table's last month.
 
-    Each route's monthly means are numbered by month; the last `window` months of
-    its history get a least-squares line (flight-weighted months are not needed:
-    each month is one point), which is extended one month past the route's last
-    month.  Routes with fewer than three months use their plain monthly average.
+    A line is fitted to all monthly means of the route.  Its slope is the least-squares slope
+    with `steadiness` added to the spread of the months, so a few months move the forecast
+    little from the route's average and a single month not at all.
     """
     monthly = route_monthly_means(flights).withColumn("t", F.col("year") * 12 + F.col("month") - 1)
-    recent = Window.partitionBy("origin", "dest").orderBy(F.col("t").desc())
-    history = monthly.withColumn("_age", F.row_number().over(recent)).where(F.col("_age") <= window)
-    fit = history.groupBy("origin", "dest").agg(
-        F.count("*").alias("months"), F.max("t").alias("last_t"),
-        F.avg("mean_arr_delay").alias("avg_mean"),
-        F.regr_slope("mean_arr_delay", "t").alias("slope"),
-        F.regr_intercept("mean_arr_delay", "t").alias("intercept"))
-    next_t = F.col("last_t") + 1
-    trend = F.col("intercept") + F.col("slope") * next_t
-    forecast = F.when((F.col("months") >= 3) & F.col("slope").isNotNull(), trend).otherwise(F.col("avg_mean"))
+    last = flights.agg(F.max("dep_date")).first()[0]
+    next_t = F.lit(last.year * 12 + last.month if last else None).cast("int")
+    fit = monthly.groupBy("origin", "dest").agg(
+        F.count("*").alias("months"), F.avg("t").alias("mean_t"), F.avg("mean_arr_delay").alias("mean_delay"),
+        F.regr_sxy("mean_arr_delay", "t").alias("sxy"), F.regr_sxx("mean_arr_delay", "t").alias("sxx"))
+    slope = F.col("sxy") / (F.col("sxx") + steadiness)
     return fit.select(
         "origin", "dest", "months",
-        (F.floor(next_t / 12)).cast("int").alias("forecast_year"),
+        F.floor(next_t / 12).cast("int").alias("forecast_year"),
         (next_t % 12 + 1).cast("int").alias("forecast_month"),
-        forecast.alias("forecast_arr_delay"))
+        (F.col("mean_delay") + slope * (next_t - F.col("mean_t"))).alias("forecast_arr_delay"))
 
 
 def route_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,21 +1,17 @@
--- Two-leg 2008 trips: a least-delayed morning flight, then a least-delayed afternoon flight
--- from its destination two days later (minimum and join-back form; ties multiply).
-WITH am_min AS (
-    SELECT dep_date, origin, dest, min(arr_delay) AS m FROM flights
-    WHERE year(dep_date) = 2008 AND dep_time < 1200 GROUP BY dep_date, origin, dest
-), am AS (
-    SELECT a.* FROM flights a JOIN am_min b
-      ON a.dep_date = b.dep_date AND a.origin = b.origin AND a.dest = b.dest AND a.arr_delay = b.m
-    WHERE year(a.dep_date) = 2008 AND a.dep_time < 1200
-), pm_min AS (
-    SELECT dep_date, origin, dest, min(arr_delay) AS m FROM flights
-    WHERE year(dep_date) = 2008 AND dep_time > 1200 GROUP BY dep_date, origin, dest
-), pm AS (
-    SELECT a.* FROM flights a JOIN pm_min b
-      ON a.dep_date = b.dep_date AND a.origin = b.origin AND a.dest = b.dest AND a.arr_delay = b.m
-    WHERE year(a.dep_date) = 2008 AND a.dep_time > 1200
+-- Two-leg trips of 2008: the least-delayed flights of a route's morning, then those of the
+-- afternoon from where they land, two days later.  One pass labels each flight with its half of
+-- the day and ranks it within half, date and route; equal delays share the first rank.
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY half, dep_date, origin, dest ORDER BY arr_delay) AS place
+    FROM (SELECT *, CASE WHEN dep_time < 1200 THEN 'morning' WHEN dep_time > 1200 THEN 'afternoon' END AS half FROM flights)
+    WHERE half IS NOT NULL AND arr_delay IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL
+      AND dep_date BETWEEN DATE '2008-01-01' AND DATE '2008-12-31'
+), best AS (
+    SELECT half, dep_date, origin, dest, airline, number FROM ranked WHERE place = 1
 )
-SELECT am.dep_date, am.origin, am.dest AS via, pm.dest AS dest,
-       am.airline AS leg1_carrier, am.number AS leg1_flight_num,
-       pm.airline AS leg2_carrier, pm.number AS leg2_flight_num
-FROM am JOIN pm ON am.dest = pm.origin AND am.dep_date = pm.dep_date - INTERVAL 2 DAY
+SELECT one.dep_date, one.origin, one.dest AS via, two.dest,
+       one.airline AS leg1_carrier, one.number AS leg1_flight_num,
+       two.airline AS leg2_carrier, two.number AS leg2_flight_num
+FROM best one, best two
+WHERE one.half = 'morning' AND two.half = 'afternoon'
+  AND two.origin = one.dest AND two.dep_date = one.dep_date + 2

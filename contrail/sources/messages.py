@@ -48,11 +48,11 @@ def message_file_stream(spark: SparkSession, path: str,
     `path` is a folder of Parquet files, or one Parquet file, each with the Kafka
     read layout.  New files in the folder are picked up as they appear.
     """
+    # As a pattern, a table's path may be a single file or a folder of part files.
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if path.endswith(".parquet"):
         folder, name = posixpath.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
+        path = f"{folder}/[{name[0]}]{name[1:]}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -15,6 +15,7 @@ running totals run in update mode and publish only the keys a batch changed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -196,8 +197,9 @@ def start_daily_airport_departures(lines: DataFrame, out: str,
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def distinct_messages(messages: DataFrame, max_redelivery_delay: str | None = None) -> DataFrame:
-    """Messages with redeliveries of the same (topic, partition, offset) dropped.
+def distinct_messages(messages: DataFrame, max_redelivery_delay: str | None = None,
+                      ids: Sequence[str] = MESSAGE_ID) -> DataFrame:
+    """Messages with redeliveries of the same `ids` dropped.
 
     By default every id seen is kept in the checkpointed state, which is exact
     whenever a copy arrives.  When copies are known to arrive within a bounded
@@ -205,8 +207,8 @@ def distinct_messages(messages: DataFrame, max_redelivery_delay: str | None = No
     only that long past the latest publish time, which bounds the state.
     """
     if max_redelivery_delay is None:
-        return messages.dropDuplicates(MESSAGE_ID)
-    return messages.withWatermark("timestamp", max_redelivery_delay).dropDuplicatesWithinWatermark(MESSAGE_ID)
+        return messages.dropDuplicates(list(ids))
+    return messages.withWatermark("timestamp", max_redelivery_delay).dropDuplicatesWithinWatermark(list(ids))
 
 
 def start_dedup_messages(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS,
@@ -228,11 +230,11 @@ def start_ingest(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS
     """Typed flight rows once per message (`<out>/flights`), unparseable ones to `<out>/quarantine`.
 
     A message is accepted when its value has exactly ten fields, each `false` or a
-    valid value of its type.  Redeliveries of a (topic, partition, offset) are
+    valid value of its type.  Redeliveries of a (partition, offset) are
     dropped using checkpointed state; each batch's two outputs are rewritten whole
     on a replay, so restarts neither lose nor repeat rows.
     """
-    lines = message_lines(distinct_messages(messages, max_redelivery_delay)).drop("fields")
+    lines = message_lines(distinct_messages(messages, max_redelivery_delay, ["partition", "offset"])).drop("fields")
     marked = with_line_status(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

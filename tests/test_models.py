@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -31,26 +30,32 @@ def test_classifier_beats_chance_on_held_out_rows(spark):
     assert m.accuracy > m.majority_accuracy
 
 
-def test_forecast_matches_direct_fit(spark, small_dir):
+def flight(day, origin, dest, arr_delay, dep_time=900, dep_delay=0.0):
+    return (1, day, "AA", 1, origin, dest, dep_time, dep_delay, 1000, arr_delay)
+
+
+def test_forecast_uses_all_months_and_targets_the_month_after_the_last(spark):
+    # Made-up flights: a route whose delays fell for 14 months, and one last flown long before.
+    rows = [flight(dt.date(2008 + m // 12, 1 + m % 12, 5), "AAA", "BBB", 30.0 - 2 * m) for m in range(14)]
+    rows += [flight(dt.date(2008, 2, 3), "AAA", "CCC", 8.0)]
+    got = {r.dest: r for r in models.route_forecasts(spark.createDataFrame(rows, FLIGHT_TABLE_SCHEMA)).collect()}
+    assert {(r.forecast_year, r.forecast_month) for r in got.values()} == {(2009, 3)}
+    t = np.arange(14.0)
+    spread = ((t - t.mean()) ** 2).sum()
+    slope = -2 * spread / (spread + 12)
+    assert got["BBB"].forecast_arr_delay == pytest.approx(30 - 2 * t.mean() + slope * (14 - t.mean()))
+    assert got["BBB"].months == 14
+    assert got["CCC"].forecast_arr_delay == pytest.approx(8.0)
+
+
+def test_forecast_covers_every_route(spark, small_dir):
     flights = read_flights(spark, small_dir)
-    got = {(r.origin, r.dest): r for r in models.route_forecasts(flights).collect()}
-    monthly = defaultdict(list)
-    for r in (flights.where(F.col("dep_date").isNotNull() & F.col("origin").isNotNull()
-                            & F.col("dest").isNotNull() & F.col("arr_delay").isNotNull())
-              .groupBy(F.year("dep_date").alias("y"), F.month("dep_date").alias("m"), "origin", "dest")
-              .agg(F.avg("arr_delay").alias("mean")).collect()):
-        monthly[(r.origin, r.dest)].append((r.y * 12 + r.m - 1, r.mean))
-    assert set(got) == set(monthly)
-    for key, points in monthly.items():
-        points = sorted(points)[-6:]
-        t = np.array([p[0] for p in points], dtype=float)
-        y = np.array([p[1] for p in points])
-        nxt = t.max() + 1
-        if len(points) >= 3 and np.ptp(t) > 0:
-            slope, intercept = np.polyfit(t, y, 1)
-            want = intercept + slope * nxt
-        else:
-            want = y.mean()
-        r = got[key]
-        assert r.forecast_arr_delay == pytest.approx(want, rel=1e-6, abs=1e-6)
-        assert r.forecast_year * 12 + r.forecast_month - 1 == nxt
+    routes = flights.where("dep_date IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL AND arr_delay IS NOT NULL")
+    assert models.route_forecasts(flights).count() == routes.select("origin", "dest").distinct().count()
+
+
+def test_scheduled_hour_crosses_midnight(spark):
+    rows = [(20, 45.0), (1305, 10.0), (2400, None), (900, None)]
+    df = spark.createDataFrame(rows, "t int, d double")
+    got = [r[0] for r in df.select(models.scheduled_hour(F.col("t"), F.col("d"))).collect()]
+    assert got == [23, 12, 0, 9]

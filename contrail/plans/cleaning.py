@@ -202,12 +202,11 @@ def export_flights_text(spark: SparkSession, folder: str, out: str | None = None
 def write_by_year(flights: DataFrame, out: str, max_records_per_file: int = 5_000_000) -> None:
     """Write flights partitioned by departure year; NULL years get their own partition.
 
-    No repartition by year precedes the write: a year can hold a third of all rows,
-    so each task writes its own rows into the year folders it meets, and files are
-    capped at `max_records_per_file` rows.
+    Rows are gathered by year before the write, and a year that holds a large share of
+    them is split over several tasks; files are capped at `max_records_per_file` rows.
     """
     (flights.withColumn("year", F.year("dep_date"))
-     .hint("rebalance", "year")  # gathers each year into few files; large years are split again
+     .hint("rebalance", "year")
      .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("year").parquet(out))
 

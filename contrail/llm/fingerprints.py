@@ -96,10 +96,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(2**62))).alias("_range"))
     placed = docs.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("_range").orderBy(F.desc_nulls_last("doc_id"), "text")))
-    tops = docs.groupBy("_range").agg(F.max("doc_id").alias("_top_id"))
-    heads = docs.join(tops, "_range").where(F.col("doc_id").eqNullSafe(F.col("_top_id"))).groupBy("_range").agg(
-        F.min("text").alias("text"))
+        Window.partitionBy("_range").orderBy(F.desc_nulls_last("doc_id"), F.desc("text"))))
+    # The first row of each range, found where the rows are read.
+    heads = docs.groupBy("_range").agg(F.max(F.struct("doc_id", "text")).alias("first")).select("_range", "first.text")
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     texts = _with_following(placed, heads, "text", "_following").select(
@@ -107,19 +106,18 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 3) as int))"),
                  F.substring("_following", F.lit(1), third)).alias("edited"))
     both = texts.select("_range", "_pos", F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), F.struct("doc_id", "n_chars").alias("about"), F.col("text")),
-        F.struct(F.lit(True).alias("edited"), F.struct("doc_id", "n_chars").alias("about"), F.col("edited").alias("text")))).alias("row")).select("_range", "_pos", "row.*")
-    keys = ["_range", "_pos", "about", "edited", "sha256"]
-    prints = fingerprint_texts(both.withColumn("sha256", F.when(F.col("edited"), F.sha2("text", 256))), keys)
-
-    path = f"{new_work_dir(spark, 'fingerprints')}/rows"
-    prints.groupBy("_range", "_pos", "about").agg(
-        F.max("sha256").alias("edited_sha256"),
+        F.struct(F.lit(False).alias("edited"), F.col("text")),
+        F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("row")).select("_range", "_pos", "row.*")
+    prints = fingerprint_texts(both, ["_range", "_pos", "edited"]).groupBy("_range", "_pos").agg(
         F.max(F.when(~F.col("edited"), F.col("samples"))).alias("samples"),
-        F.max(F.when(F.col("edited"), F.col("samples"))).alias("edited_samples")).write.parquet(path)
+        F.max(F.when(F.col("edited"), F.col("samples"))).alias("edited_samples"))
+    # What else is said of a row stays out of the grouping by terms, to keep its rows short.
+    about = texts.select("_range", "_pos", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    path = f"{new_work_dir(spark, 'fingerprints')}/rows"
+    prints.join(about, ["_range", "_pos"]).write.parquet(path)
     stored = spark.read.parquet(path)
     return _with_following(stored, stored.where("_pos = 1"), "samples", "_following").select(
-        "about.doc_id", "about.n_chars", "edited_sha256",
+        "doc_id", "n_chars", "edited_sha256",
         as_text(F.col("samples")).alias("fingerprint"), as_text(F.col("edited_samples")).alias("edited_fingerprint"),
         likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
         likeness(F.col("samples"), F.col("_following")).alias("near_next"))

@@ -72,6 +72,15 @@ def split_line(line) -> Column:
     return F.split(_col(line), ",", -1)
 
 
+def computed_once(*values: Column) -> Column:
+    """Named values as columns of a generated row.
+
+    Filters on generated columns stay above the generator, so a filter on parsed fields does not
+    split and parse the line again for every condition.
+    """
+    return F.inline(F.array(F.struct(*values)))
+
+
 def field(fields: Column, i: int) -> Column:
     """0-based field of a split line; NULL when the line is shorter."""
     return F.get(fields, i)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.format import fixed_decimals_text
-from contrail.functions.parse import complete_line, field, parse_date, parse_decimal
+from contrail.functions.parse import complete_line, computed_once, field, parse_date, parse_decimal
 from contrail.operators.ranking import top_k
 from contrail.schema import RANK_SIZE
 from contrail.sources.messages import endpoint_mentions, message_lines
@@ -74,9 +74,11 @@ def airport_leaderboard_lines(spark: SparkSession, folder: str, k: int = RANK_SI
 def complete_flight_values(lines: DataFrame) -> DataFrame:
     """Complete lines (no `false`, first ten fields parse) with their parsed codes and delays."""
     f = F.col("fields")
-    return lines.where(complete_line("line", f)).select(
+    return lines.select(computed_once(
+        complete_line("line", f).alias("complete"),
         field(f, 2).alias("carrier"), field(f, 4).alias("origin"), field(f, 5).alias("dest"),
-        parse_decimal(field(f, 7)).alias("dep_delay"), parse_decimal(field(f, 9)).alias("arr_delay"))
+        parse_decimal(field(f, 7)).alias("dep_delay"), parse_decimal(field(f, 9)).alias("arr_delay"),
+    )).where("complete").drop("complete")
 
 
 def carrier_mean_lines(lines: DataFrame, k: int = RANK_SIZE) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.format import round_half_even_decimal
-from contrail.functions.parse import parse_decimal, split_line, usable_field, field
+from contrail.functions.parse import computed_once, field, parse_decimal, split_line, usable_field
 from contrail.operators.aggregate import complete_rows, endpoint_counts, mean_by_key, sum_count_by_key
 from contrail.operators.ranking import ranked_members, top_k
 from contrail.schema import RANK_SIZE
@@ -125,11 +125,11 @@ RANK_COLUMNS = {"carrier": "carrier_rank", "destination": "destination_rank"}
 
 def _member_delays(lines: DataFrame, member: str) -> DataFrame:
     """(airport, member, dep_delay) for lines of flight files with both codes usable."""
-    f = split_line("line")
-    rows = named_flight_files(lines).select(
+    f = F.col("fields")
+    rows = named_flight_files(lines).select(split_line("line").alias("fields")).select(computed_once(
         usable_field(f, ORIGIN_FIELD).alias("airport"),
         usable_field(f, MEMBER_FIELDS[member]).alias("member"),
-        parse_decimal(field(f, DEP_DELAY_FIELD)).alias("dep_delay"))
+        parse_decimal(field(f, DEP_DELAY_FIELD)).alias("dep_delay")))
     return rows.where(F.col("airport").isNotNull() & F.col("member").isNotNull())
 
 

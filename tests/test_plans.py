@@ -9,8 +9,11 @@ import pytest
 
 from contrail.operators.legs import best_legs_by_half
 from contrail.plans import itineraries, rankings
-from contrail.sources.tables import flights as read_flights
 from contrail.plans.catalog import ORACLE_JOBS
+from contrail.plans.messages import complete_flight_values
+from contrail.sources.flight_text import with_line_status
+from contrail.sources.messages import message_lines
+from contrail.sources.tables import flights as read_flights, read_table
 from contrail.streaming import queries as streams
 
 STREAM_JOBS = {name for name in ORACLE_JOBS if getattr(streams, name, None) is ORACLE_JOBS[name]}
@@ -59,3 +62,14 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = plan_of(rankings.busiest_airports(spark, small_dir))
     assert "ReadSchema: struct<origin:string,dest:string>" in plan
+
+
+def splits_in(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+
+def test_each_line_is_split_once(spark, small_dir):
+    files, log = read_table(spark, small_dir, "flight_files"), read_table(spark, small_dir, "flight_events")
+    assert splits_in(rankings.rank_by_airport(files, "carrier")) == 1
+    assert splits_in(complete_flight_values(message_lines(log))) == 1
+    assert splits_in(with_line_status(files).where("accepted AND NOT complete")) == 1

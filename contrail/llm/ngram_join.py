@@ -3,7 +3,8 @@
 Two sets with a Jaccard similarity of at least t share an n-gram among the first few of each, in
 any fixed order (Chaudhuri, Ganti and Kaushik); with rare n-grams first, few others do.  So only
 these prefixes are joined.  Lengths, the places of the shared n-gram, and a lower bound of the
-differing n-grams (from parity bitmaps) discard most pairs before their sets are compared, once.
+differing n-grams (from parity bitmaps) discard most pairs.  Longer bitmaps, which grow with the
+sets, discard nearly all other pairs that are no links, so few sets are made and compared.
 
 What is wanted are the groups that links connect.  Equal sets are one node.  In a large group of
 near copies each node is first compared with a few others that share its n-gram; only pairs that
@@ -28,7 +29,7 @@ from contrail.sources.tables import read_table
 COUNTERS, PARTS = 1 << 20, 16
 #: Bits of the filter that says which sets are needed, whatever the number of documents.
 FILTER_WORDS = 1 << 17
-BITMAP, PIVOTS, EARLIER = 8, 6, 8
+BITMAP, PIVOTS, EARLIER = 4, 6, 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,11 +105,12 @@ def _keys(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return out[0], out[1]
 
 
-def _bitmaps(grams: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """Whether an odd number of a set's n-grams falls on each of 512 bits, as 8 integers a set."""
-    bits = BITMAP * 64
-    odd = np.bincount(owner * bits + (grams >> np.uint64(40)).astype(np.int64) % bits, minlength=n * bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(n, BITMAP)
+def _bitmaps(grams: np.ndarray, owner: np.ndarray, words: np.ndarray) -> pa.Array:
+    """Whether an odd number of a set's n-grams falls on each bit, as lists of `words` integers (powers of two)."""
+    starts = np.cumsum(words) - words
+    bit = (grams >> np.uint64(32)).astype(np.int64) & (words[owner] * 64 - 1)
+    odd = np.bincount(starts[owner] * 64 + bit, minlength=int(words.sum()) * 64) & 1
+    return _lists(np.packbits(odd.astype(np.uint8)).view(np.int64), words)
 
 
 def _batch(columns: dict[str, tuple[np.ndarray | list | None, pa.DataType]], n: int) -> pa.RecordBatch:
@@ -128,6 +130,17 @@ def _least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent))
 
 
+def _differing(x: Column, y: Column) -> Column:
+    """At least so many n-grams are in one of two sets only, by their bitmaps; a bitmap twice as long is folded."""
+    def folded(a: Column, b: Column) -> Column:
+        halves = F.slice(a, F.lit(1), F.size(b)), F.slice(a, F.size(b) + 1, F.size(b))
+        return F.when(F.size(a) == 2 * F.size(b), F.zip_with(*halves, lambda i, j: i.bitwiseXOR(j))).otherwise(a)
+
+    bits = F.zip_with(folded(x, y), folded(y, x), lambda i, j: F.bit_count(i.bitwiseXOR(j)))
+    fits = F.greatest(F.size(x), F.size(y)) <= 2 * F.least(F.size(x), F.size(y))
+    return F.when(fits, F.aggregate(bits, F.lit(0), lambda total, i: total + i)).otherwise(0)
+
+
 def components(links: DataFrame, store) -> DataFrame:
     """Per linked node the smallest node it is connected with: `key`, `root`.
 
@@ -164,11 +177,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         df.write.parquet(path := f"{work}/{made[0]}-{name}")
         return spark.read.schema(df.schema).parquet(path)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"id": pa.int64(), "n": pa.int32(), "key": pa.int64(), "check": pa.int64(), "bits": pa.list_(pa.int64()),
-                 "part": pa.int32(), "counts": pa.binary()}
+        kinds = {"id": pa.int64(), "mark": pa.int64(), "n": pa.int32(), "key": pa.int64(), "check": pa.int64(),
+                 "bits": pa.list_(pa.int64()), "wide": pa.list_(pa.int64()), "part": pa.int32(), "counts": pa.binary()}
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for start, end, data, offsets in text_slices(batch.column(1)):
@@ -176,14 +189,17 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 counts += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 sizes = np.bincount(owner, minlength=end - start)
                 key, check = _keys(grams, sizes)
-                values = {"id": batch.column(0).slice(start, end - start), "n": sizes, "key": key, "check": check,
-                          "bits": _lists(_bitmaps(grams, owner, end - start).ravel(), np.full(end - start, BITMAP)), "part": None, "counts": None}
+                wide = BITMAP << np.ceil(np.log2(np.maximum(sizes / (BITMAP * 64), 1))).astype(np.int64)
+                values = {"id": batch.column(0).slice(start, end - start), "mark": batch.column(2).slice(start, end - start),
+                          "n": sizes, "key": key, "check": check, "bits": _bitmaps(grams, owner, np.full(end - start, BITMAP)),
+                          "wide": _bitmaps(grams, owner, wide), "part": None, "counts": None}
                 yield _batch({k: (values[k], kinds[k]) for k in kinds}, end - start)
         if counts.any():
             values = dict.fromkeys(kinds) | {"part": np.arange(PARTS), "counts": [x.tobytes() for x in np.split(counts, PARTS)]}
             yield _batch({k: (values[k], kinds[k]) for k in kinds}, PARTS)
 
-    described = store(texts.mapInArrow(describe, "id long, n int, key long, check long, bits array<long>, part int, counts binary"), "described")
+    described = store(texts.mapInArrow(describe, 
+        "id long, mark long, n int, key long, check long, bits array<long>, wide array<long>, part int, counts binary"), "described")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -218,10 +234,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = prefix.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("gram")
     shared = store(prefix.join(common, "gram").distinct(), "shared")
 
-    info = described.where("n > 0").groupBy("key").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    info = store(described.where("n > 0").groupBy("key").agg(F.first(F.struct("n", "bits", "wide", "mark")).alias("x")).select("key", "x.*"), "info")
 
     # Every shared n-gram of a document, with the shared ones before it: a pair is looked at where it first meets.
-    listed = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("all")).join(info, "key")
+    listed = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "gram"))).alias("all")).join(
+        info.select("key", "n", "bits"), "key")
     nodes = store(listed.select("key", "n", "bits", "all", F.posexplode("all").alias("i", "x")).select(
         "x.gram", F.struct("key", "n", "bits", "x.place", F.slice(F.col("all.gram"), F.lit(1), F.least("i", F.lit(EARLIER))).alias("earlier")).alias("node")), "nodes")
 
@@ -234,10 +251,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs that are links.  Their sets are made from the texts again, so no others are ever stored."""
-        pairs = store(pairs.distinct(), "pairs")
-        members = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-        slot = F.pmod(F.shiftright("key", 6), F.lit(FILTER_WORDS))
-        bits = members.groupBy(slot.alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
+        side = [info.select(F.col("key").alias(x), F.struct("n", "wide", "mark").alias(f"of_{x}")) for x in "ab"]
+        x, y = F.col("of_a"), F.col("of_b")
+        pairs = store(pairs.distinct().join(side[0], "a").join(side[1], "b").where(
+            x["n"] + y["n"] - _differing(x["wide"], y["wide"]) >= 2 * _least_overlap(x["n"], y["n"], percent)).select(
+            "a", "b", F.array(x["mark"], y["mark"]).alias("marks")), "pairs")
+        slot = F.pmod(F.shiftright("mark", 6), F.lit(FILTER_WORDS))
+        bits = pairs.select(F.explode("marks").alias("mark")).groupBy(slot.alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 as int))")).alias("bits"))
         marks = np.zeros(FILTER_WORDS, np.int64)
         for at, word in bits.collect():  # at most 131,072 rows; the filter may let a few more sets through
             marks[at] = word
@@ -245,13 +266,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                mark = batch.column(2).to_numpy()
+                batch = batch.filter(pa.array((needed.value[(mark >> 6) % FILTER_WORDS] >> (mark & 63)) & 1 == 1))
                 for start, end, data, offsets in text_slices(batch.column(1)):
                     grams, owner = ngram_sets(data, offsets, words)
                     sizes = np.bincount(owner, minlength=end - start)
                     key, _ = _keys(grams, sizes)
-                    first = np.zeros(len(key), bool)
-                    first[np.unique(key, return_index=True)[1]] = True
-                    wanted = first & (sizes > 0) & ((needed.value[(key >> 6) % FILTER_WORDS] >> (key & 63)) & 1 == 1)
+                    wanted = sizes > 0
+                    wanted[np.setdiff1d(np.arange(len(key)), np.unique(key, return_index=True)[1])] = False
                     if wanted.any():
                         yield _batch({"key": (key[wanted], pa.int64()), "grams": (_lists(grams[wanted[owner]], sizes[wanted]), None)}, int(wanted.sum()))
 
@@ -263,19 +285,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     a, b = F.col("node"), F.col("other")
     pair = [F.least(a["key"], b["key"]).alias("a"), F.greatest(a["key"], b["key"]).alias("b")]
-    pivots = nodes.groupBy("gram").agg(*[F.max_by("node", F.xxhash64("node.key", F.lit(i))).alias(f"p{i}") for i in range(PIVOTS)]).select(
-        "gram", F.explode(F.array_distinct(F.array(*[f"p{i}" for i in range(PIVOTS)]))).alias("other"))
+    bucket = F.pmod(F.shiftright(a["key"], 8), F.lit(PIVOTS))
+    pivots = nodes.groupBy("gram", bucket.alias("bucket")).agg(F.max("node").alias("other")).drop("bucket")
     links = store(verify(nodes.join(pivots, "gram").where((a["key"] != b["key"]) & may_link(a, b)).select(*pair)), "links")
     roots = components(links, store)
 
-    # Nodes outside the largest part of their n-gram's group are joined with all that they are not connected to.
-    placed = nodes.join(roots.withColumnRenamed("key", "_key"), a["key"] == F.col("_key"), "left").select(
-        "gram", "node", F.coalesce("root", a["key"]).alias("root"))
-    placed = store(placed, "placed")
+    # Groups in which two or more nodes are no pivots have pairs that were not compared.  There, nodes
+    # outside the largest part are joined with all that they are not connected to.
+    partly = nodes.groupBy("gram").agg((F.count(F.lit(1)) - F.size(F.collect_set(bucket))).alias("others")).where("others > 1").select("gram")
+    placed = store(nodes.join(partly, "gram").join(roots.withColumnRenamed("key", "_key"), a["key"] == F.col("_key"), "left").select(
+        "gram", "node", F.coalesce("root", a["key"]).alias("root")), "placed")
     largest = placed.groupBy("gram", "root").count().groupBy("gram").agg(
         F.max_by("root", F.struct("count", "root")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_groups = placed.join(largest.select("gram", "main"), "gram")
-    minor = open_groups.where("root != main")
+    minor = placed.join(largest.select("gram", "main"), "gram").where("root != main")
     other = placed.select("gram", F.col("node").alias("other"), F.col("root").alias("other_root"))
     rest = minor.join(other, "gram").where(
         (F.col("root") != F.col("other_root")) & ((F.col("other_root") == F.col("main")) | (a["key"] < b["key"])) & may_link(a, b))

@@ -29,7 +29,7 @@ from contrail.sources.tables import read_table
 COUNTERS, PARTS = 1 << 20, 16
 #: Bits of the filter that says which sets are needed, whatever the number of documents.
 FILTER_WORDS = 1 << 17
-BITMAP, PIVOTS, EARLIER = 4, 6, 3
+BITMAP, PIVOTS, EARLIER = 4, 24, 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -189,7 +189,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 counts += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
                 sizes = np.bincount(owner, minlength=end - start)
                 key, check = _keys(grams, sizes)
-                wide = BITMAP << np.ceil(np.log2(np.maximum(sizes / (BITMAP * 64), 1))).astype(np.int64)
+                wide = BITMAP << np.ceil(np.log2(np.maximum(sizes * 4 / (BITMAP * 64), 1))).astype(np.int64)
                 values = {"id": batch.column(0).slice(start, end - start), "mark": batch.column(2).slice(start, end - start),
                           "n": sizes, "key": key, "check": check, "bits": _bitmaps(grams, owner, np.full(end - start, BITMAP)),
                           "wide": _bitmaps(grams, owner, wide), "part": None, "counts": None}
@@ -247,7 +247,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         differing = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(BITMAP)), F.lit(0))
         return ((F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent)
                 & (F.least(a["n"] - a["place"], b["n"] - b["place"]) >= least)
-                & (a["n"] + b["n"] - differing >= 2 * least) & ~F.arrays_overlap(a["earlier"], b["earlier"]))
+                & (a["n"] + b["n"] - differing >= 2 * least))
 
     def verify(pairs: DataFrame) -> DataFrame:
         """The pairs that are links.  Their sets are made from the texts again, so no others are ever stored."""
@@ -300,7 +300,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     minor = placed.join(largest.select("gram", "main"), "gram").where("root != main")
     other = placed.select("gram", F.col("node").alias("other"), F.col("root").alias("other_root"))
     rest = minor.join(other, "gram").where(
-        (F.col("root") != F.col("other_root")) & ((F.col("other_root") == F.col("main")) | (a["key"] < b["key"])) & may_link(a, b))
+        (F.col("root") != F.col("other_root")) & ((F.col("other_root") == F.col("main")) | (a["key"] < b["key"])) & may_link(a, b)
+        & ~F.arrays_overlap(a["earlier"], b["earlier"]))
     more = store(verify(rest.select(*pair)), "links")
     roots = components(links.unionByName(more), store)
 

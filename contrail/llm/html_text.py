@@ -91,7 +91,7 @@ def article_path(words: dict[str, int]) -> str:
 
 
 def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per host with at least four pages: `host`, `article` (path) and `fixed` (texts of the template).
+    """Per host with at least four pages: `host` and `article` (path).
 
     Pages send counts of their tokens, which are summed before they are shuffled, so a host may have
     any number of pages.
@@ -123,19 +123,20 @@ def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     def deduce(rows: pd.DataFrame) -> pd.DataFrame:
         whole = rows[(rows.path == "") & (rows.text == "")].pages.max()
         if not whole >= LEAST_PAGES:
-            return pd.DataFrame({"host": [], "article": [], "fixed": []}, dtype=object)
+            return pd.DataFrame({"host": [], "article": []}, dtype=object)
         often = rows[rows.pages >= SHARE * whole]
         shared = often[often.groupby(["pages", "vector"]).path.transform("size") > 1]  # equivalence classes of two tokens or more
         containers = shared[shared.text == ""] if len(shared) else often[often.text == ""]
         article = article_path(dict(zip(containers.path, containers.words, strict=True)))
-        return pd.DataFrame({"host": [rows.host.iloc[0]], "article": [article], "fixed": [sorted(often.text[often.text != ""])]})
+        return pd.DataFrame({"host": [rows.host.iloc[0]], "article": [article]})
 
-    return totals.groupBy("host").applyInPandas(deduce, "host string, article string, fixed array<string>")
+    return totals.groupBy("host").applyInPandas(deduce, "host string, article string")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """`pages` without `html_col`, with `text`: the blocks of each page's article, a line each.
 
+    Texts that recur within the articles stay, as they do on a host with many copies of one article.
     Character references are decoded and white space within a block becomes one blank.  A page of a
     host with under four pages, or one without its host's article, is judged by itself.  Null and
     empty pages, and those with menus and the like alone, have an empty text.  Repeated rows stay.
@@ -149,7 +150,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, article, fixed in zip(*[batch.column(n).to_pylist() for n in ("_html", "_article", "_fixed")], strict=True):
+            for html, article in zip(*[batch.column(n).to_pylist() for n in ("_html", "_article")], strict=True):
                 blocks = [(p, t) for p, t in blocks_of(html or "") if "!" not in p]
                 inside = lambda top: [(p, t) for p, t in blocks if not top or p == top or p.startswith(top + "/")]
                 if article is None or not (own := inside(article)):
@@ -157,14 +158,12 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
                     for p, t in blocks:
                         words[p] += t.count(" ") + 1
                     own = inside(article_path(words))
-                out = set(fixed or ())
-                texts.append("\n".join(t for _, t in own if t not in out))
+                texts.append("\n".join(t for _, t in own))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, "text"])
 
-    templates = pages.sparkSession.read.parquet(path).select(
-        F.col("host").alias("_host"), F.col("article").alias("_article"), F.col("fixed").alias("_fixed"))
+    templates = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("article").alias("_article"))
     rows = pages.select(*kept, F.col(html_col).alias("_html"), host_of(F.col(url_col)).alias("_host"))
-    return rows.join(templates, "_host", "left").select(*kept, "_html", "_article", "_fixed").mapInArrow(extract, schema)
+    return rows.join(templates, "_host", "left").select(*kept, "_html", "_article").mapInArrow(extract, schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,6 +159,17 @@ def test_article_of_a_template(spark):
     assert got == {i: f"Head {i}\nOne & two {i} three" for i in range(7)} | {7: "", 8: ""}
 
 
+def texts_of(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://a.org/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_keep_its_text(spark):
+    page = "<body><nav>menu</nav><article><h1>Head</h1><p>Short one.</p><p>Short two.</p></article></body>"
+    assert texts_of(spark, [page] * 5 + [page.replace("two", "three")]) == ["Head\nShort one.\nShort two."] * 5 + ["Head\nShort one.\nShort three."]
+
+
 def test_languages_by_their_words(spark):
     rng = random.Random(6)
     words = {"xx": VOCABULARY[:60], "yy": VOCABULARY[-60:]}

@@ -3,8 +3,8 @@
 Pages of one host are made from a template.  Its tokens (containers of the markup with their path,
 and texts that stand on most pages) occur in the same pattern on all of them: they share an
 occurrence vector and so form an equivalence class.  Classes that most pages have make up the
-template, nested by their paths; what lies between its tokens are slots.  The slot that holds the
-host's running text is the article.
+template; what lies between its tokens are slots.  The container around a page's texts in slots is
+its article, which is kept whole.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
@@ -35,7 +37,9 @@ ASIDE = set(
     "head nav navigation menu header footer aside sidebar ad ads advert advertisement banner promo sponsored cookie cookies consent "
     "notice alert popup modal form search select button comment comments reply replies respond share social related newsletter "
     "subscribe breadcrumb breadcrumbs login pagination".split())
-#: Pages that a host needs for a template, and the share of them that its tokens are on.
+#: Paths through containers that mark articles.
+MARKED = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+#: Different articles that a host needs for a template, and the share of their pages that its tokens are on.
 LEAST_PAGES, SHARE = 4, 0.6
 
 
@@ -78,67 +82,68 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
     return out
 
 
-def article_path(words: dict[str, int]) -> str:
-    """The deepest path that holds at least four fifths of the words outside of menus and the like."""
-    under: Counter[str] = Counter()
-    for path, n in words.items():
-        if "!" not in path:
-            steps = path.split("/")
-            for i in range(len(steps) + 1):
-                under["/".join(steps[:i])] += n
-    total = under[""]
-    return max((p for p, n in under.items() if 5 * n >= 4 * total), key=lambda p: (p.count("/") + bool(p), p), default="")
+def token(path: str, text: str) -> int:
+    """A hash of a text and its place; never 0, which stands for the page itself."""
+    return int.from_bytes(blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True) or 1
+
+
+def article_of(blocks: list[tuple[str, str]], template: set[int]) -> list[str]:
+    """All texts of a page's article, those that are in the template too.
+
+    The article is what stands in `article` and `main` containers.  Where these are missing, or hold less
+    than half of the page's own text as teasers do, it is the smallest container around all own text.
+    """
+    blocks = [(path, text) for path, text in blocks if "!" not in path]
+    own = [(path, text) for path, text in blocks if not template or token(path, text) not in template] or blocks
+    if 2 * sum(len(text) for path, text in own if MARKED.search(path)) >= sum(len(text) for _, text in own):
+        return [text for path, text in blocks if MARKED.search(path)]
+    top = commonprefix([path.split("/") for path, _ in own])
+    return [text for path, text in blocks if path.split("/")[:len(top)] == top]
 
 
 def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per host with at least four pages: `host` and `article` (path).
+    """Per host with a template: `host` and `template` (tokens).
 
-    Pages send counts of their tokens, which are summed before they are shuffled, so a host may have
-    any number of pages.
+    Pages with the same longest text are copies of one article and count as one page, so that its
+    other texts are not taken for a template.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for host, page, html in zip(*[batch.column(i).to_pylist() for i in range(3)], strict=True):
-                seen: Counter[tuple[str, str]] = Counter()
-                words: Counter[tuple[str, str]] = Counter()
-                for path, text in blocks_of(html or ""):
-                    for token in ((path, ""), (path, text)) if len(text) <= 300 else ((path, ""),):
-                        seen[token] = seen[token] + 1 if token[1] else 1
-                        words[token] += text.count(" ") + 1
-                rows += [(host, page, *token, n, words[token]) for token, n in seen.items() if token != ("", "")]
-                rows.append((host, page, "", "", 1, words["", ""]))  # the page itself
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+            for host, html in zip(*[batch.column(i).to_pylist() for i in range(2)], strict=True):
+                blocks = blocks_of(html or "")
+                article = token("", max((text for path, text in blocks if "!" not in path), key=lambda t: (len(t), t), default=""))
+                seen = Counter(token(path, text) for path, text in blocks if "!" not in path)
+                seen.update({token(path, ""): 1 for path, _ in blocks} | {0: 1})
+                rows += [(host, article, *counted) for counted in seen.items()]
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["host", "page", "path", "text", "n", "words"])
+                [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["host", "article", "token", "n"])
 
-    counted = pages.select(host_of(F.col(url_col)).alias("host"), F.xxhash64(url_col, html_col).alias("page"), F.col(html_col)).mapInArrow(
-        tokens, "host string, page long, path string, text string, n long, words long")
-    # The sum of a hash of (page, count) stands for a token's occurrence vector.
-    totals = counted.groupBy("host", "path", "text").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(F.pmod(F.xxhash64("page", "n"), F.lit(2**31))).alias("vector"),
-        F.sum("words").alias("words")).where("pages > 1")
+    counted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col)).mapInArrow(
+        tokens, "host string, article long, token long, n long")
+    # The sum of a hash of (article, count) stands for a token's occurrence vector.
+    totals = counted.groupBy("host", "token", "article").agg(F.max("n").alias("n")).groupBy("host", "token").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum(F.pmod(F.xxhash64("article", "n"), F.lit(2**31))).alias("vector")).where("pages > 1")
 
     def deduce(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = rows[(rows.path == "") & (rows.text == "")].pages.max()
+        whole = rows[rows.token == 0].pages.max()
         if not whole >= LEAST_PAGES:
-            return pd.DataFrame({"host": [], "article": []}, dtype=object)
+            return pd.DataFrame({"host": [], "template": []}, dtype=object)
         often = rows[rows.pages >= SHARE * whole]
-        shared = often[often.groupby(["pages", "vector"]).path.transform("size") > 1]  # equivalence classes of two tokens or more
-        containers = shared[shared.text == ""] if len(shared) else often[often.text == ""]
-        article = article_path(dict(zip(containers.path, containers.words, strict=True)))
-        return pd.DataFrame({"host": [rows.host.iloc[0]], "article": [article]})
+        shared = often[often.groupby(["pages", "vector"]).token.transform("size") > 1]  # equivalence classes of two tokens or more
+        return pd.DataFrame({"host": [rows.host.iloc[0]], "template": [shared.token.tolist()]})
 
-    return totals.groupBy("host").applyInPandas(deduce, "host string, article string")
+    return totals.groupBy("host").applyInPandas(deduce, "host string, template array<long>")
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """`pages` without `html_col`, with `text`: the blocks of each page's article, a line each.
 
-    Texts that recur within the articles stay, as they do on a host with many copies of one article.
-    Character references are decoded and white space within a block becomes one blank.  A page of a
-    host with under four pages, or one without its host's article, is judged by itself.  Null and
+    The host's template only helps to find the article; texts that recur within articles stay.
+    Character references are decoded and white space within a block becomes one blank.  Without a
+    template, as on hosts with under four different articles, a page is judged by itself.  Null and
     empty pages, and those with menus and the like alone, have an empty text.  Repeated rows stay.
     An input column named text is replaced.
     """
@@ -149,21 +154,13 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, article in zip(*[batch.column(n).to_pylist() for n in ("_html", "_article")], strict=True):
-                blocks = [(p, t) for p, t in blocks_of(html or "") if "!" not in p]
-                inside = lambda top: [(p, t) for p, t in blocks if not top or p == top or p.startswith(top + "/")]
-                if article is None or not (own := inside(article)):
-                    words: Counter[str] = Counter()
-                    for p, t in blocks:
-                        words[p] += t.count(" ") + 1
-                    own = inside(article_path(words))
-                texts.append("\n".join(t for _, t in own))
+            texts = ["\n".join(article_of(blocks_of(html or ""), set(template or ())))
+                     for html, template in zip(*[batch.column(n).to_pylist() for n in ("_html", "_template")], strict=True)]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, "text"])
 
-    templates = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("article").alias("_article"))
+    templates = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
     rows = pages.select(*kept, F.col(html_col).alias("_html"), host_of(F.col(url_col)).alias("_host"))
-    return rows.join(templates, "_host", "left").select(*kept, "_html", "_article").mapInArrow(extract, schema)
+    return rows.join(templates, "_host", "left").select(*kept, "_html", "_template").mapInArrow(extract, schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -170,6 +170,21 @@ def test_copies_of_an_article_keep_its_text(spark):
     assert texts_of(spark, [page] * 5 + [page.replace("two", "three")]) == ["Head\nShort one.\nShort two."] * 5 + ["Head\nShort one.\nShort three."]
 
 
+def test_articles_are_whole(spark):
+    words = prose(random.Random(9), 200)
+    assert texts_of(spark, [
+        f"<article><header><h1>Head</h1></header><div class=content><p>{words}</p></div></article>",
+        f"<main><p>Before</p><ul><li>{words}</li></ul><p>After</p></main>",
+        f"<body><nav>menu</nav><div id=text><h1>Head</h1><table><tr><td>{words}</table></div><footer>end</footer></body>",
+        f"<body><div id=text><p>{words}</p></div><article>Teaser</article></body>",
+    ]) == [f"Head\n{words}", f"Before\n{words}\nAfter", f"Head\n{words}", f"{words}\nTeaser"]
+
+
+def test_template_is_outside_of_articles(spark):
+    page = "<body><div class=top>Our site</div><div class=text><h2>News</h2><p>Text number {i}</p></div></body>"
+    assert texts_of(spark, [page.format(i=i) for i in range(6)]) == [f"News\nText number {i}" for i in range(6)]
+
+
 def test_languages_by_their_words(spark):
     rng = random.Random(6)
     words = {"xx": VOCABULARY[:60], "yy": VOCABULARY[-60:]}

@@ -16,7 +16,6 @@ from hashlib import blake2b
 from html import unescape
 from os.path import commonprefix
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,15 +126,14 @@ def site_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     totals = counted.groupBy("host", "token", "article").agg(F.max("n").alias("n")).groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(F.pmod(F.xxhash64("article", "n"), F.lit(2**31))).alias("vector")).where("pages > 1")
 
-    def deduce(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = rows[rows.token == 0].pages.max()
-        if not whole >= LEAST_PAGES:
-            return pd.DataFrame({"host": [], "template": []}, dtype=object)
-        often = rows[rows.pages >= SHARE * whole]
-        shared = often[often.groupby(["pages", "vector"]).token.transform("size") > 1]  # equivalence classes of two tokens or more
-        return pd.DataFrame({"host": [rows.host.iloc[0]], "template": [shared.token.tolist()]})
-
-    return totals.groupBy("host").applyInPandas(deduce, "host string, template array<long>")
+    path = f"{new_work_dir(pages.sparkSession, 'templates')}/tokens"
+    totals.write.parquet(path)
+    totals = pages.sparkSession.read.parquet(path)
+    whole = totals.where("token = 0").select("host", F.col("pages").alias("whole")).where(F.col("whole") >= LEAST_PAGES)
+    # What is on most pages is no more than a page holds, however many pages a host has.
+    often = totals.join(whole, "host").where(F.col("pages") >= SHARE * F.col("whole"))
+    classes = often.groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -185,6 +185,15 @@ def test_template_is_outside_of_articles(spark):
     assert texts_of(spark, [page.format(i=i) for i in range(6)]) == [f"News\nText number {i}" for i in range(6)]
 
 
+def test_templates_do_not_gather_all_texts_of_a_host(spark):
+    page = "<body><div class=top>Our site</div><div class=text><p>Text {i}</p><p>Said {j} times</p></div></body>"
+    rows = [(f"http://a.org/{i}", page.format(i=i, j=i // 2)) for i in range(40)]
+    found = html_text.site_templates(spark.createDataFrame(rows, "url string, html string"))
+    assert "InPandas" not in found._jdf.queryExecution().toString()
+    (row,) = found.collect()
+    assert html_text.token("body/div.top", "Our site") in row["template"] and len(row["template"]) == 4
+
+
 def test_languages_by_their_words(spark):
     rng = random.Random(6)
     words = {"xx": VOCABULARY[:60], "yy": VOCABULARY[-60:]}

@@ -31,15 +31,24 @@ def common_words(docs: DataFrame, text_col: str = "text", most: int = 400) -> li
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """One row per document and distinct candidate: `id_col`, path, start (from 1), candidate, before and after.
+    """One row per place of a candidate: `id_col`, path, start (from 1), candidate, before and after.
 
-    `before` and `after` are up to 40 characters around its first place.  Texts without candidates,
-    null and empty ones give no row.
+    `before` and `after` are up to 40 characters around the place.  Texts without candidates, null
+    and empty ones give no row.
     """
-    found = docs.select(F.col(id_col), F.coalesce(path_col, F.lit("")).alias("path"), F.col(text_col).alias("text"), F.explode(
-        F.array_distinct(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-    start = F.instr("text", F.col("candidate"))
-    return found.withColumn("start", start).select(
+    # Candidates and the pieces of text between them take turns, so their running length gives the places.
+    runs = F.zip_with(F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)), F.split(text_col, CANDIDATE),
+                      lambda run, gap: F.struct(run.alias("candidate"), F.length(gap).alias("gap")))
+    none = F.struct(F.lit(1).alias("at"), F.array().cast("array<struct<start:int,candidate:string>>").alias("places"))
+
+    def add(done: Column, run: Column) -> Column:
+        start = done["at"] + run["gap"]
+        place = F.struct(start.alias("start"), run["candidate"].alias("candidate"))
+        return F.struct((start + F.length(run["candidate"])).alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
+
+    places = F.filter(F.aggregate(runs, none, add, lambda done: done["places"]), lambda place: place["candidate"].isNotNull())
+    found = docs.select(F.col(id_col), F.coalesce(path_col, F.lit("")).alias("path"), F.col(text_col).alias("text"), F.inline(places))
+    return found.select(
         id_col, "path", "start", "candidate",
         F.substring("text", F.greatest(F.col("start") - CONTEXT, F.lit(1)), F.least(F.col("start") - 1, F.lit(CONTEXT))).alias("before"),
         F.substring("text", F.col("start") + F.length("candidate"), F.lit(CONTEXT)).alias("after"))
@@ -79,7 +88,7 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, dictionary: list[str] | N
                  text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Candidates that the forest takes for secrets: `id_col`, start (from 1), length, score (from 0.5 to 1).
 
-    Each distinct secret of a document is reported once, at its first place; repeated rows repeat it.
+    Every place of a secret is judged by its own context and reported; repeated rows repeat it.
     Null and empty texts have none.  `dictionary` defaults to the common words of `docs`.
     """
     words = common_words(docs, text_col) if dictionary is None else dictionary

@@ -6,6 +6,7 @@ import itertools
 import json
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -227,3 +228,13 @@ def test_secrets_among_checksums(spark):
     got = {r["doc_id"] for r in secrets.scan_secrets(frame, labelled).collect()}
     assert got == {i for i, *_ in docs if i % 2}
     assert json.dumps(secrets.common_words(frame, most=3)) != "[]"
+
+
+def test_every_place_of_a_candidate_is_found(spark):
+    # The keys are made up for the test.
+    key, longer = "k3y" * 8, "k3y" * 8 + "/x"
+    texts = [f'é {longer} commit {key}, token = "{key}"\n{key}', key, f"{key} {key}.", "short", "", None]
+    rows = secrets.find_candidates(spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id int, text string, source string"))
+    want = [(i, m.start() + 1, m[0], t[max(0, m.start() - 40):m.start()], t[m.end():m.end() + 40])
+            for i, t in enumerate(texts) for m in re.finditer(secrets.CANDIDATE, t or "")]
+    assert sorted(map(tuple, rows.drop("path").collect())) == want and len(want) == 7

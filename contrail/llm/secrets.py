@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.words import PUNCTUATION
+from contrail.session import new_work_dir
 
 CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 CONTEXT = 40
 FEATURES = ["length", "changes", "digits", "letters_seen", "coverage", "test_path", "path_depth", "named", "assigned", "quoted"]
-#: Labelled findings that the forest is fitted on, at most.
+#: Findings of each label that the forest is fitted on, at most.
 MOST_FINDINGS = 50_000
 
 
@@ -76,10 +77,15 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 20, seed: int = 1) -> RandomForestClassificationModel:
     """Fit the forest on labelled findings: the columns of `find_candidates` and `label` (1 for a secret).
 
-    Findings with a null in a used column are left out; of more than 50,000 the first by hash are used.
+    Findings with a null in a used column are left out; of more than 50,000 with one label the first by hash are used.
     """
     used = findings.select("path", "candidate", "before", "after", F.col("label").cast("double").alias("label")).dropna()
-    sample = used.orderBy(F.xxhash64("candidate", "before"), "candidate", "before", "after", "path", "label").limit(MOST_FINDINGS)
+    order = [F.xxhash64("candidate", "before"), "candidate", "before", "after", "path"]
+    secret, harmless = (used.where(F.col("label") == label).orderBy(*order).limit(MOST_FINDINGS) for label in (1, 0))
+    # Fitting reads its rows several times, so they are stored instead of being found anew.
+    path = f"{new_work_dir(findings.sparkSession, 'findings')}/sample"
+    secret.unionByName(harmless).write.parquet(path)
+    sample = findings.sparkSession.read.parquet(path)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(sample, dictionary))
     return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(rows.select("features", "label"))
 

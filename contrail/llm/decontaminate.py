@@ -8,28 +8,49 @@ document, which is then compared word by word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.words import PUNCTUATION, word_hashes
 from contrail.sources.tables import read_table
 
-#: Positions that count, out of spans of 8 and 10 words.
-MASKS = [(0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 8, 9)]
+_LONG = [(0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 5, 8), (0, 1, 7, 9, 10, 11)]
+#: By words of a passage and how many of them may be replaced: positions that count.  Found by trying
+#: all replacements; whichever words they hit, one mask fits somewhere between them.
+MASKS = {
+    (5, 1): [(0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4)],
+    (8, 1): [(0, 1, 2, 4, 5), (0, 1, 2, 3, 4)],
+    (10, 2): [(0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 2, 3, 4)],
+    (15, 3): _LONG,
+    (20, 4): _LONG,
+}
 #: A benchmark whose seeds are at most this many rows (about 50 bytes each) is broadcast; larger ones are shuffled.
 BROADCAST_SEEDS = 500_000
 
 
-def _seeds(words: DataFrame) -> DataFrame:
-    """One row for each position and mask that fits into the array `h`: its columns, `at` and `seed`."""
+def masks_for(words: int, min_match: float) -> list[tuple[int, ...]]:
+    """Masks that find a passage of so many words wherever at least `min_match` of them agree."""
+    replaced = words - math.ceil(words * min_match)
+    fitting = [known for known in MASKS if known[0] <= words and known[1] >= replaced]
+    # Replaced words leave an unbroken run at least as long as if they were spread evenly.
+    return MASKS[max(fitting)] if fitting else [tuple(range(max(1, words // (replaced + 1))))]
+
+
+def _seeds(words: DataFrame, masks: dict[tuple[int, ...], Column]) -> DataFrame:
+    """One row for each position and mask that fits into the array `h`: its columns, `at` and `seed`.
+
+    A mask is used for the rows that fulfil its condition.
+    """
     at = words.select("*", F.posexplode_outer("h").alias("at", "first"))
     hashes = [
-        F.when(F.col("at") + mask[-1] < F.size("h"),
+        F.when(used & (F.col("at") + mask[-1] < F.size("h")),
                F.xxhash64(F.lit(i), "first", *[F.get("h", F.col("at") + p) for p in mask[1:]])).alias(f"mask{i}")
-        for i, mask in enumerate(MASKS)
+        for i, (mask, used) in enumerate(masks.items())
     ]
     ids = [*words.columns, "at"]
-    return at.select(*ids, *hashes).unpivot(ids, [f"mask{i}" for i in range(len(MASKS))], "mask", "seed").where(
+    return at.select(*ids, *hashes).unpivot(ids, [f"mask{i}" for i in range(len(masks))], "mask", "seed").where(
         "seed IS NOT NULL").drop("mask")
 
 
@@ -40,16 +61,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     An item is found where, in some alignment with the document, at least `min_match` of `window`
     successive words agree; items with fewer words than the window must agree in that share of all
-    their words, and those with under eight words have no seed and are never found.  `matched` is
+    their words, so those with under five words must stand there word for word.  `matched` is
     the largest number of agreeing words over the whole item.  One row per document id and item:
     documents with the same id (or a null id) are reported together.  Null and empty texts are
     found nowhere and contain nothing; other columns of either table are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), word_hashes(F.col(item_text_col), PUNCTUATION).alias("h"))
-    item_seeds = _seeds(items).select("item_id", "seed", F.col("at").alias("item_at"), F.col("h").alias("item_h")).distinct()
+    span = F.least(F.size("h"), F.lit(window))
+    lengths: dict[tuple[int, ...], list[int]] = {}  # that occur, by mask; at most `window` different ones
+    for row in items.select(span.alias("n")).where("n > 0").distinct().orderBy("n").collect():
+        for mask in masks_for(row["n"], min_match):
+            lengths.setdefault(mask, []).append(row["n"])
+    lengths = lengths or {(0,): []}
+    item_seeds = _seeds(items, {mask: span.isin(found) for mask, found in lengths.items()}).select("item_id", "seed", F.col("at").alias("item_at"), F.col("h").alias("item_h")).distinct()
     if item_seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    seeds = _seeds(docs.select(F.col(id_col).alias("_id"), word_hashes(F.col(text_col), PUNCTUATION).alias("h")))
+    seeds = _seeds(docs.select(F.col(id_col).alias("_id"), word_hashes(F.col(text_col), PUNCTUATION).alias("h")),
+                   dict.fromkeys(lengths, F.lit(True)))
 
     # Only the part of the document under the item is kept; `lead` words of the item lie before its start.
     shift = F.col("at") - F.col("item_at")

@@ -138,6 +138,27 @@ def test_leaks_survive_substitutions(spark):
     assert {r["doc_id"] for r in decontaminate.drop_leaks(*frames).collect()} == {11, 12, 13}
 
 
+def test_masks_fit_between_all_allowed_substitutions():
+    for n in range(1, 21):
+        places = [{at + p for p in mask} for mask in decontaminate.masks_for(n, 0.8) for at in range(n - mask[-1])]
+        assert all(any(place.isdisjoint(replaced) for place in places) for replaced in itertools.combinations(range(n), n // 5))
+
+
+def test_short_items_are_found(spark):
+    rng = random.Random(11)
+    items = [(n, prose(rng, n)) for n in (2, 4, 5, 7, 8, 10, 15, 20)]
+    docs = []
+    for n, text in items:
+        words = text.split()
+        for i in range(n // 5):
+            words[i * 5 + 2] = "replaced"
+        docs.append((n, f"{prose(rng, 9)} {' '.join(words)} {prose(rng, 9)}"))
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["matched"]) for r in decontaminate.find_leaks(*frames).collect()}
+    assert got == {(n, n, n - n // 5) for n, _ in items}
+    assert decontaminate.find_leaks(frames[0], frames[1].limit(0)).count() == 0
+
+
 def test_mix_keeps_budgets_and_repeat_limit(spark):
     rng = random.Random(4)
     docs = [(i, "big" if i % 10 else ("small" if i % 20 else None), prose(rng, rng.randrange(1, 30))) for i in range(3000)]

@@ -71,12 +71,14 @@ def automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict:
     """Automata for all languages of `labelled`, from at most 150 texts and 40,000 letters for each.
 
-    Texts are picked by hash.  Rows with a null text or language are ignored.
+    Texts are picked by hash, copies within a language once.  Rows with a null text or language are ignored.
     """
     texts = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.substring(text_col, 1, 4 * TEXT_LETTERS).alias("text"), F.xxhash64(text_col).alias("h"))
-    first = Window.partitionBy("lang").orderBy("h", "text")
-    rows = texts.withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").collect()
+    # Hashes are picked first, so that only the texts of the sample are shuffled.
+    first = Window.partitionBy("lang").orderBy("h")
+    picked = texts.select("lang", "h").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_TEXTS)
+    rows = texts.join(picked, ["lang", "h"]).groupBy("lang", "n").agg(F.min("text").alias("text")).orderBy("lang", "n").collect()
     table = letter_table()
     samples: dict[str, list[np.ndarray]] = {}
     for row in rows:

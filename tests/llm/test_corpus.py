@@ -226,6 +226,13 @@ def test_languages_by_their_words(spark):
     assert all(r["want"] == r["lang_pred"] and 0 <= r["lang_score"] <= 1 for r in rows)
 
 
+def test_copies_do_not_fill_a_language_sample(spark):
+    rng = random.Random(12)
+    texts = [(prose(rng, 50), "xx") for _ in range(3)]
+    once, often = (language.fit_languages(spark.createDataFrame(texts * n, "text string, lang string")) for n in (1, 150))
+    assert once["bits"] == often["bits"]
+
+
 def test_toxic_words_are_found_in_long_texts(spark):
     # The toxic words are invented.
     rng = random.Random(7)

@@ -50,3 +50,29 @@ def letter_table() -> np.ndarray:
 def letters(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Code points as lower-case letters and 0; those beyond the basic plane count as 0."""
     return np.where(codes < 65536, table[np.minimum(codes, 65535)], 0).astype(np.uint32)
+
+
+#: Kinds of bytes: 0 white space, 1 ASCII letter, 2 other ASCII but the apostrophe, 3 all others.
+KINDS = np.array([0 if b in (9, 10, 11, 12, 13, 32) else 3 if b >= 128 or b == 39 else 1 if chr(b).isalpha() else 2
+                  for b in range(256)], np.uint8)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, at_signs: bool = False) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts of a slice, and the number of words before each text and after the last.
+
+    Words are split at ASCII white space and, with `at_signs`, also where an ASCII letter is
+    followed by an ASCII sign or digit other than an apostrophe.
+    """
+    kinds = KINDS[data]
+    solid = kinds > 0
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    first = offsets[:-1][offsets[:-1] < len(data)]
+    begins[first] = solid[first]
+    if at_signs:
+        begins[1:] |= (kinds[:-1] == 1) & (kinds[1:] == 2)
+    at = np.flatnonzero(begins)
+    before = np.cumsum(solid, dtype=np.int32)  # a slice is shorter than 2^31 bytes
+    ends = np.append(before[at] - 1, before[-1] if len(before) else 0).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(data[solid]))
+    return words, np.searchsorted(at, offsets)

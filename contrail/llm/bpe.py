@@ -17,7 +17,6 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.llm.arrays import split_words, text_slices
+from contrail.llm.arrays import text_slices
+from contrail.llm.word_ids import WordIds
 from contrail.sources.tables import read_table
 
 #: No pair: larger than every rank and place.
 NONE = np.iinfo(np.int64).max
-#: Words that a worker remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 800_000, 64
 #: Leaves of the trees that are worked on together.
 LEAVES = 1 << 20
 
@@ -131,10 +129,11 @@ class Codec:
                 self.inner[ord(text)] = i
             if text.endswith(suffix) and len(text) == 1 + len(suffix):
                 self.last[ord(text[0])] = i
-        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        names = {i: text for text, i in vocabulary.items()} | {i: text for text, i in self.special.items()}
+        special = {t["content"]: t["id"] for t in described["added_tokens"]}
+        names = {i: text for text, i in vocabulary.items()} | {i: text for text, i in special.items()}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)])
-        self.known: dict[str, bytes] = {}
+        #: Encodes texts; special tokens are recognised in them, none are added.
+        self.encode = WordIds(self.encode_words, special).encode
 
     def _pieces(self, words: list[str]) -> tuple[list[str], np.ndarray]:
         """Pieces of all words, each byte as one character, and the word of each piece."""
@@ -183,55 +182,6 @@ class Codec:
         bounds = 4 * np.searchsorted(owner[piece[order]], np.arange(len(words) + 1))
         return [data[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and the ends of each text's ids with a zero before them.
-
-        Special tokens are recognised in the texts; none are added.
-        """
-        parts, ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        marked = np.zeros(len(texts), bool)
-        for name in self.special:
-            marked |= pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
-        cuts = np.unique(np.concatenate([[0, len(texts)], np.flatnonzero(marked), np.flatnonzero(marked) + 1])).tolist()
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            ids, bounds = self._encode_marked(texts[a].as_py()) if marked[a] else self._encode_plain(texts.slice(a, b - a))
-            parts.append(ids)
-            ends.append(bounds[1:] + ends[-1][-1])
-        return np.concatenate(parts), np.concatenate(ends)
-
-    def _encode_marked(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        names = "|".join(re.escape(n) for n in sorted(self.special, key=len, reverse=True))
-        ids = [np.array([self.special[part]], np.uint32) if i % 2 else self._encode_plain(pa.array([part]))[0]
-               for i, part in enumerate(re.split(f"({names})", text))]
-        return np.concatenate(ids), np.array([0, sum(map(len, ids))])
-
-    def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
-        for _, _, data, offsets in text_slices(texts, 1 << 31):
-            words, bounds = split_words(data, offsets, at_signs=True)
-            coded = words.dictionary_encode()
-            found = self._remembered(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            flat, index = np.frombuffer(b"".join(found), np.uint32), coded.indices.to_numpy()
-            taken = sizes[index]
-            stops = np.cumsum(taken)
-            ids.append(flat[np.repeat((np.cumsum(sizes) - sizes)[index] - stops + taken, taken) + np.arange(taken.sum())])
-            ends.append(np.append(0, stops)[bounds][1:] + ends[-1][-1])
-        return np.concatenate(ids), np.concatenate(ends)
-
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        found = list(map(self.known.get, words))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        if missing:
-            fresh = [words[i] for i in missing]
-            for i, word, ids in zip(missing, fresh, self.encode_words(fresh), strict=True):
-                found[i] = ids
-                if len(word) <= LONGEST:
-                    self.known[word] = ids
-        return found
-
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts of ids, as `encode` gives them: names of the tokens with a blank between; unknown ids are left out."""
         names = self.names.take(pa.array(np.minimum(ids, len(self.names) - 1)))

@@ -14,18 +14,19 @@ offsets of the blocks, the words, and the escaped top bits, a byte each.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.arrays import text_slices
+from contrail.llm.word_ids import WordIds
 from contrail.session import new_work_dir
 from contrail.sources.tables import read_table
 
@@ -34,52 +35,50 @@ BLOCK = 128
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 WIDTHS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = 15
-#: Words whose ids a worker remembers.
-REMEMBERED = 800_000
 
 
 def pack(ids: np.ndarray) -> bytes:
     """Unsigned 64-bit ids as a payload; `unpack` gives them back."""
     ids = np.asarray(ids, np.uint64)
     blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros((blocks, BLOCK + 60), np.uint64)
+    # Every block is followed by room for the longest word.
+    room = BLOCK + 60
+    padded = np.zeros((blocks, room), np.uint64)
     flat = np.zeros(blocks * BLOCK, np.uint64)
     flat[:len(ids)] = ids
     padded[:, :BLOCK] = flat.reshape(blocks, BLOCK)
-    size = np.full(blocks, BLOCK)
-    if blocks:
-        size[-1] = len(ids) - BLOCK * (blocks - 1)
+    padded = padded.ravel()
+    end = np.arange(blocks) * room + BLOCK
+    end[-1:] -= blocks * BLOCK - len(ids)
 
     # For every place, the selector that takes the most ids from there on.
-    selector = np.full((blocks, BLOCK), ESCAPE, np.int8)
-    bits = np.searchsorted(np.uint64(1) << np.arange(61, dtype=np.uint64), padded.ravel(), side="right").astype(np.uint8).reshape(padded.shape)
-    narrow = np.bincount(bits[:, :BLOCK].ravel(), minlength=62).cumsum()
-    wide = np.zeros((blocks, BLOCK + 61), np.int16)
-    for s in range(ESCAPE - 1, 0, -1):
-        if not narrow[WIDTHS[s]]:
-            break  # no id is that narrow
-        np.cumsum(bits > WIDTHS[s], axis=1, dtype=np.int16, out=wide[:, 1:])
-        selector[wide[:, COUNTS[s]:BLOCK + COUNTS[s]] == wide[:, :BLOCK]] = s
+    selector = np.full(len(padded), ESCAPE, np.int8)
+    widest = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)  # bits of the widest of `count` ids
+    bits = np.append(widest, np.zeros(60, np.uint8))
+    taken = {int(COUNTS[s]): s for s in range(1, ESCAPE)}
+    for count in range(1, int(COUNTS.max()) + 1):
+        if count > 1:
+            np.maximum(widest, bits[count - 1:count - 1 + len(widest)], out=widest)
+        if count in taken:
+            np.copyto(selector, np.int8(taken[count]), where=widest <= WIDTHS[taken[count]])
     # All blocks advance word by word together.
-    at, live, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
-    while len(live):
-        chosen = selector[live, at[live]]
-        steps.append((live, at[live], chosen))
-        at[live] += COUNTS[chosen]
-        live = live[at[live] < size[live]]
-    if steps:
-        block, place, chosen = (np.concatenate(x) for x in zip(*steps, strict=True))
-        order = np.lexsort((place, block))
-        block, place, chosen = block[order], place[order], chosen[order].astype(np.int64)
-    else:
-        block = place = chosen = np.zeros(0, np.int64)
+    starts, at = np.zeros(len(padded), bool), np.arange(blocks) * room
+    while len(at):
+        starts[at] = True
+        at = at + COUNTS[selector[at]]
+        inside = at < end
+        at, end = at[inside], end[inside]
+    place = np.flatnonzero(starts)
+    chosen = selector[place].astype(np.int64)
     words = chosen.astype(np.uint64)
     for s in np.unique(chosen):
         rows = np.flatnonzero(chosen == s)
+        first, packed = place[rows], words[rows]
         for i in range(COUNTS[s]):
-            words[rows] |= padded[block[rows], place[rows] + i] << np.uint64(4 + i * WIDTHS[s])
-    escapes = (padded[block, place] >> np.uint64(60))[chosen == ESCAPE].astype(np.uint8)
-    offsets = np.searchsorted(block, np.arange(blocks)).astype("<u4")
+            packed |= padded.take(first + i) << np.uint64(4 + i * WIDTHS[s])
+        words[rows] = packed
+    escapes = (padded[place] >> np.uint64(60))[chosen == ESCAPE].astype(np.uint8)
+    offsets = np.searchsorted(place, np.arange(blocks) * room).astype("<u4")
     head = np.array([len(ids), len(words), len(escapes)], "<u4")
     return head.tobytes() + offsets.tobytes() + words.astype("<u8").tobytes() + escapes.tobytes()
 
@@ -109,60 +108,29 @@ def unpack(payload: bytes) -> np.ndarray:
     return out[:n]
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordIds:
+    """The tokenizer of a file, as an encoder that remembers words; a worker keeps it from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    It suits tokenizers that drop white space and never join letters with other characters.  A
-    break is put between a letter and what follows it unless that is a letter, mark or apostrophe,
-    so that `word,` and `word` share an entry.  Texts that may hold special tokens go through the
-    tokenizer whole.
-    """
+    tokenizer = Tokenizer.from_file(path)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        # Words of plain letters are one piece each, so that many can be given as one text, which is faster.
+        found, plain = [b""] * len(words), [w.isascii() and w.isalpha() for w in words]
+        for as_text in (True, False):
+            group = [i for i, is_plain in enumerate(plain) if is_plain == as_text]
+            for start in range(0, len(group), 5000):
+                part = [words[i] for i in group[start:start + 5000]]
+                done = tokenizer.encode(" ".join(part) if as_text else part, is_pretokenized=not as_text, add_special_tokens=False)
+                data = np.array(done.ids, "<u4").tobytes()
+                ends = (4 * np.searchsorted(np.array(done.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
+                for i, a, b in zip(group[start:start + 5000], ends[:-1], ends[1:], strict=True):
+                    found[i] = data[a:b]
+        return found
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        for i in range(0, len(words), 5000):
-            part = words[i:i + 5000]
-            done = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids, of = np.array(done.ids, np.uint32), np.array(done.word_ids, np.int64)
-            ends = np.searchsorted(of, np.arange(len(part) + 1)) * 4
-            data = ids.tobytes()
-            self.known.update((w, data[ends[k]:ends[k + 1]]) for k, w in enumerate(part))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and the number of each text's ids."""
-        special = np.flatnonzero(pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False))
-        spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([^\pL\pM\s'])", r"\1 \2")
-        words = pc.ascii_split_whitespace(spaced)
-        coded = words.flatten().dictionary_encode()
-        unique = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        missing = [w for w in unique if w not in self.known]
-        if missing:
-            self._learn(missing)
-            if len(self.known) < len(unique):  # it was emptied just now
-                self._learn([w for w in unique if w not in self.known])
-        found = [self.known[w] for w in unique]
-        flat = np.frombuffer(b"".join(found), np.uint32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        index = coded.indices.to_numpy()
-        taken = sizes[index]
-        ends = np.cumsum(taken)
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[index] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        if len(special):
-            parts = [ids[bounds[i]:bounds[i + 1]] for i in range(len(texts))]
-            for i in special:
-                parts[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
-            return np.concatenate(parts), np.array([len(p) for p in parts])
-        return ids, np.diff(bounds)
+    return WordIds(encode_words, {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()})
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
@@ -174,11 +142,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ignored.  Tasks stream their texts and hold about four megabytes of them at a time.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, chunk, first = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, chunk, first = word_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = batch.column(1).fill_null("")
             for start, end, _, _ in text_slices(texts, 4_000_000):
-                ids, lengths = encoder.encode(texts.slice(start, end - start))
+                ids, ends = encoder.encode(texts.slice(start, end - start))
+                lengths = np.diff(ends)
                 closed = np.full(len(ids) + len(lengths), end_id, np.uint32)
                 closed[np.arange(len(ids)) + np.repeat(np.arange(len(lengths)), lengths)] = ids
                 yield pa.RecordBatch.from_pydict({

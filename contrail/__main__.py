@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from contrail.plans import cleaning, delays, itineraries, messages, models, network, rankings, serving
+from contrail.plans import cleaning, delays, itineraries, messages, models, network, rankings, schedules, serving, sources
 
-MODULES = [rankings, delays, itineraries, cleaning, serving, messages, network, models]
+MODULES = [rankings, delays, itineraries, cleaning, serving, messages, network, models, schedules, sources]
 
 
 def batch_jobs() -> dict:

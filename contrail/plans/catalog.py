@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contrail.plans import cleaning, delays, itineraries, messages, rankings, serving
+from contrail.plans import cleaning, delays, itineraries, messages, rankings, schedules, serving, sources
 from contrail.streaming import queries as streams
 
 ORACLE_JOBS = {
@@ -31,6 +31,13 @@ ORACLE_JOBS = {
     "carrier_means_by_airport": delays.carrier_means_by_airport,
     "delay_outliers": delays.delay_outliers,
     "arr_delay_regression_by_carrier": delays.arr_delay_regression_by_carrier,
+    "carrier_delay_against_rivals": delays.carrier_delay_against_rivals,
+    "inherited_delays": delays.inherited_delays,
+    "flight_timetable": schedules.flight_timetable,
+    "missed_connections": schedules.missed_connections,
+    "consolidate_flight_sources": sources.consolidate_flight_sources,
+    "reconcile_log_with_flights": sources.reconcile_log_with_flights,
+    "refresh_rankings_from_exports": serving.refresh_rankings_from_exports,
     "two_leg_itineraries": itineraries.two_leg_itineraries,
     "best_flights_per_route_day": itineraries.best_flights_per_route_day,
     "itinerary_lookup": itineraries.itinerary_lookup,
@@ -63,5 +70,6 @@ ORACLE_JOBS = {
     "route_delay_totals_stream": streams.route_delay_totals_stream,
     "daily_airport_departures_stream": streams.daily_airport_departures_stream,
     "dedup_flight_messages_stream": streams.dedup_flight_messages_stream,
+    "current_flights_stream": streams.current_flights_stream,
     "ingest_flight_stream": streams.ingest_flight_stream,
 }

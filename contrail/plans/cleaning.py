@@ -227,7 +227,17 @@ def decode_flight_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_sample(flights: DataFrame, n: int = 10000) -> DataFrame:
-    """Any n rows, for a quick look; no order or choice is implied."""
+    """Any n rows, for a quick look; no order or choice is implied.
+
+    Of a table stored in many files, only as many files are read as hold n rows.  They are found by
+    counting the rows of a few files, then of twice as many, which reads no columns.
+    """
+    files, few = flights.inputFiles(), 1
+    while few < len(files):
+        some = flights.where(F.col("_metadata.file_path").isin(files[:few]))
+        if some.count() >= n:
+            return some.limit(n)
+        few *= 2
     return flights.limit(n)
 
 

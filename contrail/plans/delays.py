@@ -7,10 +7,13 @@ before the shuffle.  Approximate statistics use mergeable sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.parse import parse_decimal
+from contrail.sources.raw_export import data_rows
 from contrail.sources.tables import flights as read_flights
+from contrail.sources.tables import read_table
 
 # ---------------------------------------------------------------- calendar breakdowns
 
@@ -295,3 +298,61 @@ def distinct_flights_estimate(flights: DataFrame, lg_k: int = 14) -> DataFrame:
 def distinct_flights_per_airport_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct flights departing each airport."""
     return distinct_flights_estimate(read_flights(spark, folder))
+
+
+# ---------------------------------------------------------------- fair comparisons
+
+
+def delays_against_rivals(flights: DataFrame) -> DataFrame:
+    """Per carrier, how much later it arrives than other carriers on the routes they share.
+
+    A flight is compared with the mean of all flights of other carriers on its route, which follows
+    from the sums of each carrier and route; flights themselves are read and shuffled once.
+    """
+    rows = flights.dropna(subset=["airline", "origin", "dest", "arr_delay"])
+    own = rows.groupBy(F.col("airline").alias("carrier"), "origin", "dest").agg(
+        F.count("*").alias("n"), F.sum("arr_delay").alias("total"))
+    route = Window.partitionBy("origin", "dest")  # one row per carrier
+    compared = own.select(
+        "carrier", "n", "total", (F.sum("n").over(route) - F.col("n")).alias("others"), (F.sum("total").over(route) - F.col("total")).alias("rest"))
+    contested = F.col("others") > 0
+    return compared.groupBy("carrier").agg(
+        F.sum("n").alias("flights"), F.sum(F.when(contested, F.col("n")).otherwise(0)).alias("contested_flights"),
+        F.count_if(contested).alias("contested_routes"),
+        F.sum(F.when(contested, F.col("total") - F.col("n") * F.col("rest") / F.col("others"))).alias("excess")) \
+        .select("carrier", "flights", "contested_flights", "contested_routes",
+                F.when(F.col("contested_flights") > 0, F.col("excess") / F.col("contested_flights")).alias("mean_excess_delay"))
+
+
+def carrier_delay_against_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each carrier's arrival delays against its competitors' on the same routes."""
+    return delays_against_rivals(read_flights(spark, folder))
+
+
+def delays_from_previous_flight(export: DataFrame) -> DataFrame:
+    """Per airport, the departure delay that came in with aircraft whose previous flight that day was late.
+
+    Repeated rows count once.  Where an aircraft has different flights for one scheduled departure,
+    its order is unknown and none of them counts.
+    """
+    text = {c: F.translate(F.col(c), '"', "") for c in ("tail_num", "fl_date", "origin", "dest", "crs_dep_time", "dep_delay", "arr_delay")}
+    known = [F.when(text[c] != "", text[c]).alias(c) for c in ("tail_num", "fl_date", "origin", "dest")]
+    numbers = [(parse_decimal(text[c]) + 0.0).alias(c) for c in ("crs_dep_time", "dep_delay", "arr_delay")]
+    rows = data_rows(export).select(*known, *numbers).dropna(
+        subset=["tail_num", "fl_date", "origin", "dest", "crs_dep_time", "dep_delay"])
+    planned = rows.groupBy("tail_num", "fl_date", "crs_dep_time").agg(
+        *[F.min(F.struct("origin", "dest", "dep_delay", "arr_delay")).alias("flight"),
+          F.max(F.struct("origin", "dest", "dep_delay", "arr_delay")).alias("last")]).where("flight <=> last")
+    day = Window.partitionBy("tail_num", "fl_date").orderBy("crs_dep_time")  # one aircraft's day
+    turns = planned.select("flight.*", F.lag("flight").over(day).alias("before")).where(
+        "before.dest = origin AND before.arr_delay IS NOT NULL")
+    late = F.greatest(F.col("dep_delay"), F.lit(0.0))
+    return turns.select(F.col("origin").alias("airport"), late.alias("late"),
+                        F.greatest(F.least("before.arr_delay", "dep_delay"), F.lit(0.0)).alias("inherited")) \
+        .groupBy("airport").agg(F.count("*").alias("turns"), F.sum("late").alias("delay_minutes"), F.sum("inherited").alias("inherited_minutes")) \
+        .withColumn("inherited_share", F.when(F.col("delay_minutes") > 0, F.col("inherited_minutes") / F.col("delay_minutes")))
+
+
+def inherited_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport, how much departure delay came in with late aircraft."""
+    return delays_from_previous_flight(read_table(spark, folder, "ontime_export"))

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.upsert import upsert_by_key
-from contrail.plans.rankings import RANK_COLUMNS, rank_by_airport, ranking_dump_lines, route_mean_arrival_delay
+from contrail.plans.cleaning import clean_flight_rows
+from contrail.plans.rankings import (
+    RANK_COLUMNS, rank_by_airport, rank_flights_by_airport, ranking_dump_lines, route_mean_arrival_delay,
+)
+from contrail.schema import LINE_TO_TABLE
 from contrail.session import new_work_dir
 from contrail.sources.rank_dumps import dump_lines
+from contrail.sources.raw_export import data_rows
 from contrail.sources.tables import flights as read_flights
 from contrail.sources.tables import read_table
 
@@ -117,6 +122,28 @@ def upsert_destination_rankings(spark: SparkSession, folder: str, out: str | Non
     return write_serving_table(table, out or new_work_dir(spark, "destination_rank_by_airport"))
 
 
+def refresh_rankings(export: DataFrame, served: dict[str, DataFrame], out: str) -> DataFrame:
+    """Clean raw exports, rank carriers and destinations per origin, and merge both into their serving tables.
+
+    Writes `<out>/flights`, the cleaned flight table, and a new version of each serving table,
+    `<out>/carrier` and `<out>/destination`.  Returns both lists of every served airport.  A second run on
+    its results changes no list.
+    """
+    spark, tables = export.sparkSession, []
+    clean_flight_rows(data_rows(export)).write.parquet(f"{out}/flights")
+    flights = spark.read.parquet(f"{out}/flights").withColumnsRenamed(LINE_TO_TABLE)
+    for member, current in served.items():
+        merged = merge_rankings(current, rank_flights_by_airport(flights, member), RANK_COLUMNS[member])
+        tables.append(write_serving_table(merged, f"{out}/{member}").select("airport", RANK_COLUMNS[member]))
+    return tables[0].join(tables[1], "airport", "full_outer")
+
+
+def refresh_rankings_from_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole batch run from raw exports to both ranking serving tables."""
+    served = {member: read_table(spark, folder, name) for member, name in SERVED_TABLES.items()}
+    return refresh_rankings(read_table(spark, folder, "ontime_export"), served, out or new_work_dir(spark, "refreshed_rankings"))
+
+
 def merge_route_delays(served: DataFrame, fresh: DataFrame) -> DataFrame:
     updates = fresh.withColumn("updated_at", F.current_timestamp())
     return upsert_by_key(served, updates, ["source", "destination"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.parse import computed_once, decoded_fields, field, file_name, split_line
+from contrail.functions.parse import decoded_fields, field, file_name, split_line
 from contrail.schema import LINE_FIELD_NAMES, MISSING
 
 FLIGHT_FILE_PREFIX = "flights_"
@@ -44,13 +44,13 @@ def with_line_status(lines: DataFrame) -> DataFrame:
     of its type; it is complete when accepted and no field is `false`.
     """
     fields = F.col("_fields")
-    decoded = lines.withColumn("_fields", split_line("line")).select("*", computed_once(*decoded_fields(fields)))
-    # A field is valid when it is `false` or decoded to a value, so each field is parsed once.
+    # The split line is a generated column, so filters on parsed fields do not split it again.
+    split = lines.select("*", F.explode(F.array(split_line("line"))).alias("_fields"))
+    decoded = split.select("*", *decoded_fields(fields))
+    # A field is valid when it is `false` or decoded to a value.
     valid = F.size(fields) == len(LINE_FIELD_NAMES)
     for i, name in enumerate(LINE_FIELD_NAMES):
         valid = valid & ((field(fields, i) == MISSING) | F.col(name).isNotNull())
-    no_missing = F.forall(fields, lambda f: f != MISSING)
     accepted = F.coalesce(valid, F.lit(False))
-    return decoded.select("*", computed_once(
-        accepted.alias("accepted"), (accepted & no_missing).alias("complete"))).drop("_fields")
-
+    return decoded.withColumns({
+        "accepted": accepted, "complete": accepted & ~F.array_contains(fields, MISSING)}).drop("_fields")

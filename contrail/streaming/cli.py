@@ -38,6 +38,7 @@ JOBS = {
         src, out, t)),
     "airport_heavy_hitters": ("lines", lambda src, out, t, served: jobs.start_heavy_hitters(src, out, t)),
     "dedup_messages": ("messages", lambda src, out, t, served: jobs.start_dedup_messages(src, out, t)),
+    "current_flights": ("messages", lambda src, out, t, served: jobs.start_current_flights(src, out, t)),
     "ingest": ("messages", lambda src, out, t, served: jobs.start_ingest(src, out, t)),
 }
 

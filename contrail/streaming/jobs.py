@@ -32,7 +32,7 @@ from contrail.schema import LINE_FIELD_NAMES, RANK_SIZE
 from contrail.sources.flight_text import with_line_status
 from contrail.sources.messages import endpoint_mentions, message_lines
 from contrail.streaming.sinks import (
-    batch_path, changelog_sink, latest_snapshot, serving_upsert, snapshot_sink, write_batch,
+    BatchFolders, batch_path, changelog_sink, latest_snapshot, newest_rows, serving_upsert, snapshot_sink, write_batch,
 )
 
 ONCE = {"availableNow": True}
@@ -118,16 +118,17 @@ def start_rankings_by_airport(lines: DataFrame, member: str, out: str, served: D
     sums = values.groupBy(F.col("origin").alias("airport"), "member").agg(
         F.sum("dep_delay").alias("total"), F.count("*").alias("n"))
     rank_col = RANK_COLUMNS[member]
+    results, serving = BatchFolders(f"{out}/result"), BatchFolders(f"{out}/serving")
 
     def handle(state: DataFrame, batch_id: int) -> None:
         spark = state.sparkSession
         means = state.select("airport", "member", (F.col("total") / F.col("n")).alias("mean"))
         ranking = ranked_members(means, ["airport"], "member",
                                  [F.col("mean").asc(), F.col("member").asc()], k, rank_col)
-        write_batch(ranking, f"{out}/result", batch_id)
+        results.write_version(ranking, batch_id)
         current = spark.read.parquet(batch_path(f"{out}/result", batch_id))
         updates = current.withColumn("updated_at", F.current_timestamp())
-        serving_upsert(spark, f"{out}/serving", served, updates, ["airport"], batch_id)
+        serving_upsert(spark, serving, served, updates, ["airport"], batch_id)
         if publish is not None:
             publish(current, batch_id)
 
@@ -149,14 +150,16 @@ def start_route_mean_delay(lines: DataFrame, out: str, served: DataFrame | None
     sums = complete_flight_values(lines).groupBy(
         F.col("origin").alias("source"), F.col("dest").alias("destination")).agg(
         F.sum("arr_delay").alias("total"), F.count("*").alias("n"))
+    serving = BatchFolders(f"{out}/serving")
+    log_changes = changelog_sink(f"{out}/result", ["source", "destination"], lambda changed: changed.select(
+        "source", "destination", round_half_even_decimal(F.col("total") / F.col("n")).alias("mean_arrival_delay")))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        means = changed.select("source", "destination",
-                               round_half_even_decimal(F.col("total") / F.col("n")).alias("mean_arrival_delay"))
-        write_batch(means, f"{out}/result", batch_id)
+        log_changes(changed, batch_id)
+        # At least the changed routes; every 16th batch has all, which changes nothing but their time of update.
         current = spark.read.parquet(batch_path(f"{out}/result", batch_id))
-        serving_upsert(spark, f"{out}/serving", served,
+        serving_upsert(spark, serving, served,
                        current.withColumn("updated_at", F.current_timestamp()),
                        ["source", "destination"], batch_id)
         if publish is not None:
@@ -170,7 +173,7 @@ def start_route_delay_totals(lines: DataFrame, out: str, trigger: dict = EVERY_1
     sums = complete_flight_values(lines).groupBy(
         F.col("origin").alias("source"), F.col("dest").alias("destination")).agg(
         F.sum("arr_delay").alias("total_arr_delay"), F.count("*").alias("flights"))
-    return _start(sums, "update", changelog_sink(f"{out}/result"), out, trigger)
+    return _start(sums, "update", changelog_sink(f"{out}/result", ["source", "destination"]), out, trigger)
 
 
 def start_airport_traffic(lines: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
@@ -178,7 +181,7 @@ def start_airport_traffic(lines: DataFrame, out: str, trigger: dict = EVERY_10_S
     counts = endpoint_mentions(lines).groupBy("airport").agg(
         F.count_if(F.col("role") == "dep").alias("departures"),
         F.count_if(F.col("role") == "arr").alias("arrivals"))
-    return _start(counts, "update", changelog_sink(f"{out}/result"), out, trigger)
+    return _start(counts, "update", changelog_sink(f"{out}/result", ["airport"]), out, trigger)
 
 
 def start_daily_airport_departures(lines: DataFrame, out: str,
@@ -188,7 +191,7 @@ def start_daily_airport_departures(lines: DataFrame, out: str,
     rows = lines.select(parse_date(field(f, 1)).alias("dep_date"), usable_field(f, 4).alias("airport"))
     counts = (rows.where(F.col("dep_date").isNotNull() & F.col("airport").isNotNull())
               .groupBy("dep_date", "airport").agg(F.count("*").alias("departures")))
-    return _start(counts, "update", changelog_sink(f"{out}/result"), out, trigger)
+    return _start(counts, "update", changelog_sink(f"{out}/result", ["dep_date", "airport"]), out, trigger)
 
 
 # ---------------------------------------------------------------- message-level streams
@@ -252,6 +255,27 @@ def start_ingest(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS
     return _start(marked, "append", handle, out, trigger)
 
 
+FLIGHT_KEY = ["dep_date", "carrier", "flight_num", "origin", "dest"]
+#: Of two messages about a flight, the one with the higher publish time, partition and offset is newer.
+NEWEST_MESSAGE = ["publish_time", "partition", "offset"]
+
+
+def start_current_flights(messages: DataFrame, out: str, trigger: dict = EVERY_10_SECONDS) -> StreamingQuery:
+    """A live flight table (`<out>/flights`): per flight, the fields of its newest accepted message.
+
+    A flight is known by date, carrier, flight number, origin and destination, which must all be
+    there; its other fields may be missing, and then replace older values as well.  Newest is what was
+    published last, not what was read last, so the table does not depend on how the
+    stream is cut into batches, and redeliveries change nothing.  A batch writes only the flights it
+    has messages about; `latest_per_key` reads the current rows.
+    """
+    lines = with_line_status(message_lines(messages).drop("fields"))
+    known = lines.where("accepted").where(" AND ".join(f"{c} IS NOT NULL" for c in FLIGHT_KEY))
+    flights = known.select(*LINE_FIELD_NAMES, F.col("timestamp").alias("publish_time"), "partition", "offset")
+    handler = changelog_sink(f"{out}/flights", FLIGHT_KEY, lambda batch: newest_rows(batch, FLIGHT_KEY, NEWEST_MESSAGE), NEWEST_MESSAGE)
+    return _start(flights, "append", handler, out, trigger)
+
+
 INGEST_COLUMNS = ["partition", "offset", *LINE_FIELD_NAMES, "publish_time"]
 
 
@@ -277,6 +301,7 @@ def start_heavy_hitters(lines: DataFrame, out: str, trigger: dict = EVERY_10_SEC
     not depend on the number of airports.
     """
     cap = capacity or DEFAULT_CAPACITY
+    summaries, totals = BatchFolders(f"{out}/summary"), BatchFolders(f"{out}/total")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -289,9 +314,9 @@ def start_heavy_hitters(lines: DataFrame, out: str, trigger: dict = EVERY_10_SEC
             total_row = latest_snapshot(spark, f"{out}/total", before=batch_id)
             previous_total = total_row.first()["total"] if total_row is not None else 0
             merged = merge_counts(summary, counts, cap)
-            write_batch(merged, f"{out}/summary", batch_id)
-            write_batch(spark.range(1).select(F.lit(previous_total + batch_total).cast("long").alias("total")),
-                        f"{out}/total", batch_id)
+            summaries.write_version(merged, batch_id)
+            totals.write_version(spark.range(1).select(
+                F.lit(previous_total + batch_total).cast("long").alias("total")), batch_id)
         finally:
             counts.unpersist()
 

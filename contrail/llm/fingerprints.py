@@ -10,16 +10,14 @@ similarity of the weighted terms: sum of smaller weights over sum of larger weig
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.words import word_hashes
-from contrail.session import new_work_dir
-from contrail.sources.tables import read_table
 
 WORDS, BINS = 5, 64
-#: Ids next to each other form ranges of this many, within which a row finds the one that follows it.
-ID_RANGE = 1024
+#: No sample's logarithm is further from zero.
+FARTHEST = 1000.0
 
 
 def _sample(term: Column, weight: Column) -> Column:
@@ -29,34 +27,40 @@ def _sample(term: Column, weight: Column) -> Column:
     r = -F.log(uniform(first, 0) * uniform(first, 21))  # gamma(2, 1)
     c = -F.log(uniform(second, 0) * uniform(second, 21))  # gamma(2, 1)
     beta = F.shiftrightunsigned(first, 42) / 2.0**22
-    return F.log(c) - r * (F.floor(F.log(weight) / r + beta) - beta + 1)
+    # Most terms occur once; the logarithm of their weight is zero.
+    steps = F.when(weight == 1, F.lit(0.0)).otherwise(F.floor(F.log(weight) / r + beta))
+    return F.log(c) - r * (steps - beta + 1)
 
 
-def fingerprint_texts(rows: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
-    """Fingerprints of texts: `keys` and `samples`, an array of 64 integers.
+def fingerprint_texts(rows: DataFrame, text_col: str = "text", out: str = "samples") -> DataFrame:
+    """`rows` with their fingerprints in `out`, an array of 64 integers.
 
-    `keys` must tell the rows apart; rows that share all keys are fingerprinted as one text.
     Words are split at white space and compared in lower case.  A text of fewer than five words is
     one term; a text without words (null, empty, blank) has an empty array.  Bins without a term
-    take the value of the next bin that has one.  Other columns are ignored.
+    take the value of the next bin that has one.  All steps work within a row, so nothing is
+    shuffled and repeated rows stay; a column named `out` is replaced.
     """
-    hashed = rows.select(*keys, word_hashes(F.col(text_col)).alias("h"))
-    terms = hashed.select(*keys, "h", F.explode_outer(F.sequence(
-        F.lit(0), F.greatest(F.size("h") - WORDS, F.lit(0)))).alias("at")).select(
-        *keys, F.when(F.size("h") > 0, F.xxhash64(*[F.get("h", F.col("at") + i) for i in range(WORDS)])).alias("term"))
-    drawn = (
-        terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .select(*keys, F.pmod("term", F.lit(BINS)).cast("int").alias("bin"), _sample(F.col("term"), F.col("weight")).alias("sample"))
-        .groupBy(*keys, "bin").agg(F.min("sample").alias("sample"))
-        .groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(
-            F.col("bin").isNotNull(), F.struct("bin", F.hash("sample").alias("value"))))).alias("bins"))
-    )
+    kept = [F.col(c) for c in rows.columns if c != out]
+    step = lambda df, **made: df.select(*kept, *[value.alias(name) for name, value in made.items()])
+    places = lambda n: F.sequence(F.lit(0), n - 1)
+    hashed = step(rows.drop(out) if text_col != out else rows, _h=word_hashes(F.col(text_col)))
+    terms = step(hashed, _t=F.when(F.size("_h") > 0, F.sort_array(F.transform(
+        places(F.greatest(F.size("_h") - WORDS + 1, F.lit(1))),
+        lambda i: F.xxhash64(*[F.get("_h", i + k) for k in range(WORDS)])))))
+    # The last of equal terms, and how many come before the next one, which is the weight.
+    ends = step(terms, _t=F.col("_t"), _e=F.filter(
+        places(F.size("_t")), lambda i: ~F.get("_t", i).eqNullSafe(F.get("_t", i + 1))))
+    # Bin, then sample: as one number, the smallest samples of all bins are found by sorting.
+    drawn = step(ends, _s=F.sort_array(F.transform("_e", lambda end, k: F.shiftleft(F.pmod(F.get("_t", end), F.lit(BINS)), 56).bitwiseOR(
+        F.floor((_sample(F.get("_t", end), end - F.coalesce(F.get("_e", k - 1), F.lit(-1))) + FARTHEST) * 2.0**45)))))
+    firsts = step(drawn, _b=F.transform(
+        F.filter("_s", lambda x, i: (i == 0) | (F.shiftright(x, 56) != F.shiftright(F.get("_s", i - 1), 56))),
+        lambda x: F.struct(F.shiftright(x, 56).cast("int").alias("bin"), F.hash(x).alias("value"))))
     # A bin's value also fills the empty bins before it; the first one's the empty bins after the last.
-    filled = F.flatten(F.transform("bins", lambda b, i: F.array_repeat(
-        b["value"], F.when(i > 0, b["bin"] - F.get("bins", i - 1)["bin"]).otherwise(b["bin"] + 1))))
-    rest = F.array_repeat(F.get("bins", F.lit(0))["value"], BINS - 1 - F.get("bins", F.size("bins") - 1)["bin"])
-    return drawn.select(*keys, F.when(F.size("bins") > 0, F.concat(filled, rest)).otherwise(
-        F.array().cast("array<int>")).alias("samples"))
+    filled = F.flatten(F.transform("_b", lambda b, i: F.array_repeat(
+        b["value"], F.when(i > 0, b["bin"] - F.get("_b", i - 1)["bin"]).otherwise(b["bin"] + 1))))
+    rest = F.array_repeat(F.get("_b", F.lit(0))["value"], BINS - 1 - F.get("_b", F.size("_b") - 1)["bin"])
+    return step(firsts, **{out: F.when(F.size("_b") > 0, F.concat(filled, rest)).otherwise(F.array().cast("array<int>"))})
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -68,56 +72,3 @@ def likeness(a: Column, b: Column) -> Column:
 def as_text(samples: Column) -> Column:
     """A fingerprint as hexadecimal text, eight digits a component."""
     return F.array_join(F.transform(samples, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(2**32 - 1))), 8, "0")), "")
-
-
-def _with_following(rows: DataFrame, heads: DataFrame, value: str, out: str) -> DataFrame:
-    """Add `out`: `value` of the row that follows.  `heads` has `value` of each range's first row."""
-    ranges = Window.orderBy(F.desc("_range"))  # one narrow row per range of ids
-    successor = heads.select("_range").withColumn("_next", F.lead("_range").over(ranges))
-    top = heads.agg(F.max("_range").alias("_top"))
-    ends = (
-        successor.join(F.broadcast(top), F.lit(True), "left")
-        .select("_range", F.coalesce("_next", "_top").alias("_next"))
-        .join(heads.select(F.col("_range").alias("_next"), F.col(value).alias("_head")), "_next")
-        .select("_range", "_head", F.lit(True).alias("_last")))
-    inside = Window.partitionBy("_range").orderBy("_pos")
-    led = rows.withColumns({out: F.lead(value).over(inside), "_last": F.lead("_pos").over(inside).isNull()})
-    return led.join(ends, ["_range", "_last"], "left").withColumn(
-        out, F.when(F.col("_last"), F.col("_head")).otherwise(F.col(out))).drop("_head", "_last")
-
-
-def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of edited copies, with their likeness.
-
-    In descending order of ids, the last third of each text is replaced by the start of the next
-    document's text (the first document's for the last).  Null texts count as empty, null ids come last.
-    """
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.floor(F.col("doc_id") / ID_RANGE), F.lit(-(2**62))).alias("_range"))
-    placed = docs.withColumn("_pos", F.row_number().over(
-        Window.partitionBy("_range").orderBy(F.desc_nulls_last("doc_id"), F.desc("text"))))
-    # The first row of each range, found where the rows are read.
-    heads = docs.groupBy("_range").agg(F.max(F.struct("doc_id", "text")).alias("first")).select("_range", "first.text")
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    texts = _with_following(placed, heads, "text", "_following").select(
-        "_range", "_pos", "doc_id", n.cast("long").alias("n_chars"), "text",
-        F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 3) as int))"),
-                 F.substring("_following", F.lit(1), third)).alias("edited"))
-    both = texts.select("_range", "_pos", F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), F.col("text")),
-        F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("row")).select("_range", "_pos", "row.*")
-    prints = fingerprint_texts(both, ["_range", "_pos", "edited"]).groupBy("_range", "_pos").agg(
-        F.max(F.when(~F.col("edited"), F.col("samples"))).alias("samples"),
-        F.max(F.when(F.col("edited"), F.col("samples"))).alias("edited_samples"))
-    # What else is said of a row stays out of the grouping by terms, to keep its rows short.
-    about = texts.select("_range", "_pos", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    path = f"{new_work_dir(spark, 'fingerprints')}/rows"
-    prints.join(about, ["_range", "_pos"]).write.parquet(path)
-    stored = spark.read.parquet(path)
-    return _with_following(stored, stored.where("_pos = 1"), "samples", "_following").select(
-        "doc_id", "n_chars", "edited_sha256",
-        as_text(F.col("samples")).alias("fingerprint"), as_text(F.col("edited_samples")).alias("edited_fingerprint"),
-        likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
-        likeness(F.col("samples"), F.col("_following")).alias("near_next"))

@@ -77,7 +77,7 @@ def test_ngram_join_of_nothing(spark):
 
 
 def test_fingerprints_estimate_jaccard(spark, copies):
-    rows = fingerprints.fingerprint_texts(spark.createDataFrame(copies, "doc_id long, text string"), ["doc_id"]).collect()
+    rows = fingerprints.fingerprint_texts(spark.createDataFrame(copies, "doc_id long, text string")).collect()
     prints = {r["doc_id"]: r["samples"] for r in rows}
     texts = dict(copies)
     errors = []

@@ -67,36 +67,44 @@ def fit(texts: list[str], labels: list[int], rounds: int = 50, rate: float = 100
 
     Every round takes the passage of each text that looks most toxic so far, and moves vectors and
     softmax weights down the gradient of their cross-entropy, with both labels weighing alike.
-    Plain steps with momentum keep n-grams of a single text small.  Without texts of both kinds,
+    Plain steps with momentum keep n-grams of a single text small.  The gradient is added up over
+    about a million letters at a time, which bounds the memory of a step.  Without texts of both kinds,
     every text gets the one label there is.
     """
     y = np.array(labels, np.float64)
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS, np.float32), 4.0 if y.sum() else -4.0
-    grams, homes, owners, table, first = [], [], [], letter_table(), 0
+    parts, owners, table, first = [], [], letter_table(), 0
     for start, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
         g, h, o = passages(data, offsets, table)
-        grams.append(g), homes.append((h + first).astype(np.int32)), owners.append(o + start)
+        parts.append((slice(first, first + len(o)), g, h.astype(np.int32)))
+        owners.append(o + start)
         first += len(o)
-    g, h, owner = np.concatenate(grams), np.concatenate(homes), np.concatenate(owners)
-    sizes = np.maximum(np.bincount(h, minlength=first), 1)
+    owner = np.concatenate(owners)
+    sizes = np.concatenate([np.maximum(np.bincount(h, minlength=at.stop - at.start), 1) for at, _, h in parts])
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     rng = np.random.default_rng(seed)
     vectors, out, bias = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.3, (DIMENSIONS, 2)), np.zeros(2)
     pull = [np.zeros_like(vectors), np.zeros_like(out), np.zeros(2)]
     for _ in range(rounds):
         toward = out[:, 1] - out[:, 0]
-        score = np.bincount(h, (vectors @ toward)[g], first) / sizes + bias[1] - bias[0]
+        odds = vectors @ toward
+        score = np.concatenate([np.bincount(h, odds[g], at.stop - at.start) for at, g, h in parts]) / sizes + bias[1] - bias[0]
         order = np.lexsort((score, owner))
         top = order[np.flatnonzero(np.diff(owner[order], append=-1))]  # the last of each text
         error = np.zeros(first)
         error[top] = (1 / (1 + np.exp(-score[top])) - y[owner[top]]) * weight[owner[top]]
-        used = error[h] != 0
-        per_gram = np.bincount(g[used], (error / sizes)[h[used]], BUCKETS)
+        per_gram = np.zeros(BUCKETS)
+        for at, g, h in parts:
+            used = (error[at] != 0)[h]
+            per_gram += np.bincount(g[used], (error[at] / sizes[at])[h[used]], BUCKETS)
         slope, total = vectors.T @ per_gram, error.sum()
         for i, grad in enumerate((np.outer(per_gram, toward), np.stack([-slope, slope], 1), np.array([-total, total]))):
-            pull[i] = 0.9 * pull[i] + grad
-        vectors, out, bias = vectors * 0.997 - rate * pull[0], out - 0.1 * pull[1], bias - 0.5 * pull[2]
+            pull[i] *= 0.9
+            pull[i] += grad
+        vectors *= 0.997
+        vectors -= rate * pull[0]
+        out, bias = out - 0.1 * pull[1], bias - 0.5 * pull[2]
     return (vectors @ (out[:, 1] - out[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 
 

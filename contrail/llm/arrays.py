@@ -48,8 +48,13 @@ def letter_table() -> np.ndarray:
 
 
 def letters(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Code points as lower-case letters and 0; those beyond the basic plane count as 0."""
-    return np.where(codes < 65536, table[np.minimum(codes, 65535)], 0).astype(np.uint32)
+    """Code points as lower-case letters, and 0 for all that are no letters."""
+    low = table[np.minimum(codes, 65535)]
+    beyond = np.flatnonzero(codes > 65535)
+    if len(beyond):  # few scripts are there, so each code point is looked up once
+        found, place = np.unique(codes[beyond], return_inverse=True)
+        low[beyond] = np.array([ord(chr(c).lower()) if chr(c).isalpha() else 0 for c in found.tolist()], np.uint32)[place]
+    return low
 
 
 #: Kinds of bytes: 0 white space, 1 ASCII letter, 2 other ASCII but the apostrophe, 3 all others.

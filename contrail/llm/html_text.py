@@ -27,15 +27,19 @@ from contrail.sources.tables import read_table
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^<>])*+)>", re.S | re.I)
 CONTAINERS = set("html head body nav header footer aside main article section div form table ul ol dl select button".split())
-BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figure figcaption hr address".split())
+BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre figure figcaption hr address summary details center fieldset legend caption".split())
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 #: Tags, and words of class, id or role, of containers that are never part of an article.
 ASIDE = set(
     "head nav navigation menu header footer aside sidebar ad ads advert advertisement banner promo sponsored cookie cookies consent "
     "notice alert popup modal form search select button comment comments reply replies respond share social related newsletter "
     "subscribe breadcrumb breadcrumbs login pagination".split())
+#: Containers that hold the article or the whole page, whatever their classes say.
+WHOLE = {"html", "body", "main"}
+#: Words that tell an article's own header from that of the site.
+OF_ARTICLE = {"article", "entry", "post", "story"}
 #: Paths through containers that mark articles.
 MARKED = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 #: Different articles that a host needs for a template, and the share of their pages that its tokens are on.
@@ -69,8 +73,10 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
         if name in CONTAINERS:
             if not m[2]:
                 names = " ".join(NAMED.findall(m[4])).lower()
-                inner_header = name == "header" and any(n in ("article", "main") for n, _ in stack)
-                aside = not inner_header and bool(({name} | set(re.split(r"[\s_-]+", names))) & ASIDE)
+                marks = {name} | set(re.split(r"[\s_-]+", names)) if name not in WHOLE else set()
+                if marks & OF_ARTICLE or any(n in ("article", "main") for n, _ in stack):
+                    marks.discard("header")
+                aside = bool(marks & ASIDE)
                 stack.append((name, f"{'!' * aside}{name}{'.' * bool(names)}{names.split(' ')[0]}"))
             elif any(n == name for n, _ in stack):
                 while stack.pop()[0] != name:

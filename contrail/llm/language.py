@@ -87,7 +87,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             samples.setdefault(row["lang"], []).append(np.append(normal, 0))
     joined = {lang: np.concatenate(parts)[:SAMPLE_LETTERS] for lang, parts in samples.items()}
     alphabet = np.unique(np.concatenate([np.zeros(1, np.uint32), *joined.values()]))
-    symbol = np.full(65536, len(alphabet), np.uint8 if len(alphabet) < 255 else np.uint16)  # the last one is in no sample
+    symbol = np.full(0x110000, len(alphabet), np.uint8 if len(alphabet) < 255 else np.uint16)  # the last one is in no sample
     symbol[alphabet] = np.arange(len(alphabet))
     return {
         "symbol": symbol, "languages": list(joined),

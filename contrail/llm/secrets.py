@@ -74,10 +74,11 @@ def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     } | {name: on.cast("double") for name, on in flag.items()})
 
 
-def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 20, seed: int = 1) -> RandomForestClassificationModel:
+def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 20, seed: int = 1) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled findings: the columns of `find_candidates` and `label` (1 for a secret).
 
     Findings with a null in a used column are left out; of more than 50,000 with one label the first by hash are used.
+    Without findings there is no forest.
     """
     used = findings.select("path", "candidate", "before", "after", F.col("label").cast("double").alias("label")).dropna()
     order = [F.xxhash64("candidate", "before"), "candidate", "before", "after", "path"]
@@ -86,6 +87,8 @@ def train_forest(findings: DataFrame, dictionary: list[str], trees: int = 20, se
     path = f"{new_work_dir(findings.sparkSession, 'findings')}/sample"
     secret.unionByName(harmless).write.parquet(path)
     sample = findings.sparkSession.read.parquet(path)
+    if sample.isEmpty():
+        return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(sample, dictionary))
     return RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(rows.select("features", "label"))
 
@@ -95,11 +98,14 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, dictionary: list[str] | N
     """Candidates that the forest takes for secrets: `id_col`, start (from 1), length, score (from 0.5 to 1).
 
     Every place of a secret is judged by its own context and reported; repeated rows repeat it.
-    Null and empty texts have none.  `dictionary` defaults to the common words of `docs`.
+    Null and empty texts have none, and without labelled findings nothing is reported.  `dictionary` defaults to the common words of `docs`.
     """
     words = common_words(docs, text_col) if dictionary is None else dictionary
     model = train_forest(findings, words)
-    rows = _features(find_candidates(docs, id_col, text_col, path_col), words)
+    found = find_candidates(docs, id_col, text_col, path_col)
+    if model is None:
+        return found.select(id_col, "start", F.length("candidate").alias("length"), F.lit(0.0).alias("score")).where("false")
+    rows = _features(found, words)
     scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
     return scored.select(
         id_col, "start", F.col("length").cast("int").alias("length"), F.get(vector_to_array("probability"), F.lit(1)).alias("score"),

@@ -7,6 +7,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -202,6 +203,25 @@ def test_articles_are_whole(spark):
     ]) == [f"Head\n{words}", f"Before\n{words}\nAfter", f"Head\n{words}", f"{words}\nTeaser"]
 
 
+def test_class_words_do_not_drop_articles(spark):
+    pages = [
+        '<body class="home no-sidebar"><p>Whole page</p></body>',
+        '<body><main class="post share"><p>Shared post</p></main></body>',
+        '<body><div class="post"><div class="entry-header"><h1>Head</h1></div><p>Text</p></div></body>',
+        "<article><p title=it's>First</p><p>It's second</p></article>",
+        "<article><summary>One</summary>two<center>three</center></article>",
+        "<body><div class=site-header>Site</div><article><div class=header>Head</div><p>Text</p></article></body>",
+    ]
+    assert texts_of(spark, pages) == ["Whole page", "Shared post", "Head\nText", "First\nIt's second", "One\ntwo\nthree", "Head\nText"]
+
+
+def test_broken_markup_takes_proportional_time():
+    start = time.process_time()
+    for broken in ("<a ", "<a b='", '<a b="c', "<!x", "<a<", "<a =", "<a b= "):
+        html_text.blocks_of(broken * 50_000)
+    assert time.process_time() - start < 20
+
+
 def test_template_is_outside_of_articles(spark):
     page = "<body><div class=top>Our site</div><div class=text><h2>News</h2><p>Text number {i}</p></div></body>"
     assert texts_of(spark, [page.format(i=i) for i in range(6)]) == [f"News\nText number {i}" for i in range(6)]
@@ -226,6 +246,14 @@ def test_languages_by_their_words(spark):
     assert all(r["want"] == r["lang_pred"] and 0 <= r["lang_score"] <= 1 for r in rows)
 
 
+def test_letters_of_all_planes_count(spark):
+    # Deseret and Adlam letters are beyond the basic plane.
+    words = {"xx": "".join(map(chr, range(0x10400, 0x10420))), "yy": "".join(map(chr, range(0x1E900, 0x1E920)))}
+    train = spark.createDataFrame([(f"{w[i:]} {w[:i]} {w}", x) for x, w in words.items() for i in range(30)], "text string, lang string")
+    tests = spark.createDataFrame([(x, w[5:20].lower()) for x, w in words.items()], "want string, text string")
+    assert all(r["want"] == r["lang_pred"] for r in language.identify(tests, language.fit_languages(train)).collect())
+
+
 def test_copies_do_not_fill_a_language_sample(spark):
     rng = random.Random(12)
     texts = [(prose(rng, 50), "xx") for _ in range(3)]
@@ -256,6 +284,7 @@ def test_secrets_among_checksums(spark):
     got = {r["doc_id"] for r in secrets.scan_secrets(frame, labelled).collect()}
     assert got == {i for i, *_ in docs if i % 2}
     assert json.dumps(secrets.common_words(frame, most=3)) != "[]"
+    assert secrets.scan_secrets(frame.limit(0), labelled.limit(0)).count() == 0
 
 
 def test_every_place_of_a_candidate_is_found(spark):

@@ -64,12 +64,12 @@ def test_second_refresh_changes_no_list(spark, small_dir, tmp_path):
 
 def test_sample_reads_only_the_files_it_needs(spark, tmp_path):
     path = str(tmp_path / "flights.parquet")
-    spark.range(8000).repartitionByRange(16, "id").write.parquet(path)
+    spark.range(0, 8000, 1, 16).write.parquet(path)
     table = spark.read.parquet(path)
     files = len(table.inputFiles())
     sample = cleaning.flight_sample(table, 700)
-    # Each file has its own range of ids, so the ids tell the files apart.
-    assert files == 16 and sample.count() == 700 and sample.select(F.floor(F.col("id") / 500)).distinct().count() <= 3
+    # Each file has 500 successive ids, so the ids tell the files apart.
+    assert files == 16 and sample.count() == 700 and sample.select(F.floor(F.col("id") / 500)).distinct().count() <= 2
     assert cleaning.flight_sample(table, 9000).count() == 8000 and cleaning.flight_sample(table, 0).count() == 0
     assert cleaning.flight_sample(spark.range(5), 3).count() == 3
 

@@ -35,6 +35,7 @@ ORACLE_JOBS = {
     "inherited_delays": delays.inherited_delays,
     "flight_timetable": schedules.flight_timetable,
     "missed_connections": schedules.missed_connections,
+    "fastest_journeys": schedules.fastest_journeys,
     "consolidate_flight_sources": sources.consolidate_flight_sources,
     "reconcile_log_with_flights": sources.reconcile_log_with_flights,
     "refresh_rankings_from_exports": serving.refresh_rankings_from_exports,

@@ -1,4 +1,4 @@
-"""Schedules rebuilt from flown flights: the timetable, and connections that the schedule offered.
+"""Schedules rebuilt from flown flights: the timetable, its connections, and the fastest journeys.
 
 A flight's scheduled departure is its departure time minus its departure delay, likewise for
 arrivals.  Times of day are minutes after midnight.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.session import new_work_dir
 from contrail.sources.tables import flights as read_flights
 
 DAY = 1440
@@ -118,3 +119,64 @@ def connection_counts(flights: DataFrame, min_gap: int = MIN_GAP, max_gap: int =
 def missed_connections(spark: SparkSession, folder: str, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP) -> DataFrame:
     """Per connecting airport, the same-day connections of the schedule and how many failed."""
     return connection_counts(read_flights(spark, folder), min_gap, max_gap)
+
+
+# ---------------------------------------------------------------- fastest journeys
+
+
+def _worthwhile(journeys: DataFrame) -> DataFrame:
+    """Journeys that no other one between the same airports beats by leaving no earlier and arriving no later."""
+    later = Window.partitionBy("from_airport", "to_airport").orderBy(F.desc("dep"), "arr", "fresh").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return journeys.withColumn("_best", F.min("arr").over(later)).where("_best IS NULL OR arr < _best").drop("_best")
+
+
+def journey_times(flights: DataFrame, min_gap: int = MIN_GAP) -> DataFrame:
+    """Per ordered pair of airports, the shortest scheduled time of any journey within a day and of a direct one.
+
+    Every scheduled flight is taken to run each day; overnight flights are left out.  A connection takes at
+    least `min_gap` minutes.
+
+    Each step adds one flight to the journeys found in the last one, until none gets better.  Of all journeys
+    between two airports only those are kept that may be part of a fastest one, at most one for each minute
+    of the day, so the stored steps grow with the pairs of airports and not with the flights.
+    """
+    if min_gap < 0:
+        raise ValueError("min_gap must not be negative")
+    spark = flights.sparkSession
+    work = new_work_dir(spark, "journeys")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    services = flights.dropna(subset=["origin", "dest", "dep_time", "dep_delay", "arr_time", "arr_delay"]).select(
+        F.col("origin").alias("from_airport"), F.col("dest").alias("to_airport"),
+        scheduled_minute("dep_time", "dep_delay").alias("dep"), scheduled_minute("arr_time", "arr_delay").alias("arr"))
+    earliest = services.where("arr > dep AND from_airport != to_airport").groupBy("from_airport", "to_airport", "dep").agg(
+        F.min("arr").alias("arr"))
+    direct = store(_worthwhile(earliest.withColumn("fresh", F.lit(True))), "direct")
+
+    # Per route, the earliest arrival for whoever is ready at minute 0, 1, 2 and so on.
+    before = F.lag("dep", 1, -1).over(Window.partitionBy("from_airport", "to_airport").orderBy("dep"))
+    onward = store(direct.withColumn("wait", F.col("dep") - before).groupBy(
+        F.col("from_airport").alias("change"), F.col("to_airport").alias("next")).agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct("dep", F.expr("array_repeat(arr, wait)").alias("arrivals"))))["arrivals"])
+        .alias("arrivals")), "onward")
+
+    found, step = direct, 0
+    while not found.where("fresh").isEmpty():
+        step += 1
+        longer = found.where("fresh").join(onward, F.col("to_airport") == F.col("change")).where("next != from_airport").select(
+            "from_airport", F.col("next").alias("to_airport"), "dep", F.get("arrivals", F.col("arr") + min_gap).alias("arr"),
+            F.lit(True).alias("fresh")).where("arr IS NOT NULL")
+        found = store(_worthwhile(found.withColumn("fresh", F.lit(False)).unionByName(longer)), f"step-{step}")
+
+    pair, shortest = ["from_airport", "to_airport"], F.min(F.col("arr") - F.col("dep"))
+    return found.groupBy(*pair).agg(shortest.alias("minutes")).join(
+        direct.groupBy(*pair).agg(shortest.alias("direct_minutes")), pair, "left")
+
+
+def fastest_journeys(spark: SparkSession, folder: str, min_gap: int = MIN_GAP) -> DataFrame:
+    """Shortest scheduled same-day travel time between every two airports, with any number of connections."""
+    return journey_times(read_flights(spark, folder), min_gap)

@@ -91,3 +91,31 @@ def test_statements_and_dumps_are_written_as_text(spark, small_dir, tmp_path):
         out = str(tmp_path / column)
         rows = job(spark, small_dir, out=out)
         assert rows_of(spark.read.text(f"{out}/text")) == rows_of(rows.select(column)) != {}
+
+
+@pytest.mark.parametrize("gap", [0, 30])
+def test_fastest_journeys_equal_all_chains(spark, gap):
+    rng = random.Random(7)
+    clock = lambda m: m % 1440 // 60 * 100 + m % 60
+    legs = [(*rng.choices("ABCDEF", k=2), dep := rng.randrange(1440), dep + rng.randrange(20, 300), rng.randrange(-9, 60))
+            for _ in range(60)]
+    rows = [(1, dt.date(2008, 1, 1), "AA", 1, a, b, clock(dep + late), float(late), clock(arr + late), float(late))
+            for a, b, dep, arr, late in legs]
+    unusable = [(1, None, "AA", 1, "A", "Z", 1000, None, 1001, 0.0), (1, None, "AA", 1, None, "Z", 1000, 0.0, 1001, 0.0)]
+    flights = spark.createDataFrame(rows + rows[:9] + unusable, FLIGHT_TABLE_SCHEMA)
+
+    services = [(a, b, dep, arr) for a, b, dep, arr, _ in legs if arr < 1440]
+    chains, want = set(services), {}
+    reached = chains
+    while reached := {(a, y, dep, end) for a, b, dep, arr in reached for x, y, start, end in services
+                      if x == b and start >= arr + gap} - chains:
+        chains = chains | reached
+    for found, place in ((chains, 0), (set(services), 1)):
+        for a, b, dep, arr in found:
+            if a != b:
+                times = want.setdefault((a, b), [None, None])
+                times[place] = min(arr - dep, times[place] or 1440)
+    got = schedules.journey_times(flights, gap).collect()
+    assert {(r["from_airport"], r["to_airport"]): [r["minutes"], r["direct_minutes"]] for r in got} == want
+    assert any(direct is None for _, direct in want.values())
+    assert schedules.journey_times(flights.limit(0), gap).count() == 0

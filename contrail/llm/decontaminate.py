@@ -26,7 +26,7 @@ MASKS = {
     (15, 3): _LONG,
     (20, 4): _LONG,
 }
-#: A benchmark whose seeds are at most this many rows (about 50 bytes each) is broadcast; larger ones are shuffled.
+#: A benchmark with at most this many seeds (about 50 bytes each) is broadcast; larger ones are shuffled.
 BROADCAST_SEEDS = 500_000
 
 
@@ -73,19 +73,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         for mask in masks_for(row["n"], min_match):
             lengths.setdefault(mask, []).append(row["n"])
     lengths = lengths or {(0,): []}
-    item_seeds = _seeds(items, {mask: span.isin(found) for mask, found in lengths.items()}).select("item_id", "seed", F.col("at").alias("item_at"), F.col("h").alias("item_h")).distinct()
+    item_seeds = _seeds(items, {mask: span.isin(found) for mask, found in lengths.items()}).select(
+        "seed", "item_id", F.xxhash64("h").alias("item"), F.size("h").alias("item_n"), F.col("at").alias("item_at")).distinct()
+    item_words = items.select(F.xxhash64("h").alias("item"), F.col("h").alias("item_h")).dropDuplicates(["item"])
+    words = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("doc"), word_hashes(F.col(text_col), PUNCTUATION).alias("h"))
+    seeds = _seeds(words, dict.fromkeys(lengths, F.lit(True)))
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
     if item_seeds.limit(BROADCAST_SEEDS + 1).count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
-    seeds = _seeds(docs.select(F.col(id_col).alias("_id"), word_hashes(F.col(text_col), PUNCTUATION).alias("h")),
-                   dict.fromkeys(lengths, F.lit(True)))
+        # The items have no more words than seeds.
+        item_words = F.broadcast(item_words)
+        hits = seeds.join(F.broadcast(item_seeds), "seed").select("_id", "h", "item_id", "item", "item_n", shift)
+    else:
+        # Seeds are shuffled without the words of their text, which only hits need.
+        hits = seeds.select("doc", "at", "seed").join(item_seeds, "seed").select(
+            "doc", "item_id", "item", "item_n", shift).distinct().join(words, "doc")
 
     # Only the part of the document under the item is kept; `lead` words of the item lie before its start.
-    shift = F.col("at") - F.col("item_at")
-    lead = F.greatest(-shift, F.lit(0))
-    aligned = seeds.join(item_seeds, "seed").select(
-        "_id", "item_id", "item_h", lead.alias("lead"),
-        F.slice("h", F.greatest(shift, F.lit(0)) + 1, F.size("item_h") - lead).alias("doc_h"),
-    ).distinct()
+    lead = F.greatest(-F.col("shift"), F.lit(0))
+    aligned = hits.select(
+        "_id", "item_id", "item", lead.alias("lead"),
+        F.slice("h", F.greatest("shift", F.lit(0)) + 1, F.col("item_n") - lead).alias("doc_h"),
+    ).distinct().join(item_words, "item")
     same = F.transform("item_h", lambda w, i: F.when(
         (i >= F.col("lead")) & F.get("doc_h", i - F.col("lead")).eqNullSafe(w), 1).otherwise(0))
     # The generator keeps the comparison from being repeated wherever its result is used.

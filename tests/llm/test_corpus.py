@@ -139,6 +139,41 @@ def test_leaks_survive_substitutions(spark):
     assert {r["doc_id"] for r in decontaminate.drop_leaks(*frames).collect()} == {11, 12, 13}
 
 
+def test_large_benchmarks_are_joined_without_words(spark, monkeypatch):
+    rng = random.Random(13)
+    items = [(i, prose(rng, rng.randrange(3, 50))) for i in range(20)]
+    docs = [(i % 30, f"{prose(rng, i)} {edited(rng, items[i % 20][1], i % 9)} {prose(rng, i)}") for i in range(60)] + [(None, items[0][1]), (1, None)]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    small = decontaminate.find_leaks(*frames).collect()
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", 0)
+    large = decontaminate.find_leaks(*frames)
+    assert sorted(map(str, large.collect())) == sorted(map(str, small)) and len(small) > 20
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = decontaminate.find_leaks(*frames)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = [part for part in plan.split("\n\n") if "Exchange" in part and "hashpartitioning(seed" in part]
+    assert len(shuffled) == 2 and not any(re.search(r"\bh#", part) for part in shuffled)
+
+
+def test_leaks_equal_a_search_of_every_alignment(spark):
+    rng = random.Random(14)
+    items = [(i, prose(rng, n)) for i, n in enumerate((3, 6, 9, 14, 20, 26, 60))]
+    docs = [(i, " ".join([prose(rng, 5), edited(rng, items[i % 7][1], rng.randrange(8)), prose(rng, 5)])) for i in range(140)]
+    want = {}
+    for (d, text), (i, item) in itertools.product(docs, items):
+        x, y = text.split(), item.split()
+        span = min(20, len(y))
+        for shift in range(-len(y), len(x)):
+            same = [0 <= shift + k < len(x) and x[shift + k] == w for k, w in enumerate(y)]
+            if max(sum(same[k:k + span]) for k in range(len(y) - span + 1)) >= span * 0.8:
+                want[d, i] = max(want.get((d, i), 0), sum(same))
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]): r["matched"] for r in decontaminate.find_leaks(*frames).collect()} == want
+
+
 def test_masks_fit_between_all_allowed_substitutions():
     for n in range(1, 21):
         places = [{at + p for p in mask} for mask in decontaminate.masks_for(n, 0.8) for at in range(n - mask[-1])]

@@ -9,6 +9,7 @@ the language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from contrail.sources.tables import read_table
 SAMPLE_TEXTS, TEXT_LETTERS, SAMPLE_LETTERS = 150, 600, 40_000
 #: Texts are parsed side by side in pieces of this many letters.
 PIECE = 256
+#: Transitions by the most frequent letters stand in a table with this many columns, all others in a sorted list.
+COLUMNS = 64
 UNKNOWN = "und"
 
 
@@ -34,8 +37,31 @@ def _normal(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     return low[keep]
 
 
-def automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
-    """Transitions (states x symbols, -1 where there is none) of the suffix automaton of a sequence."""
+class Automaton(NamedTuple):
+    """Transitions of a suffix automaton; its size depends on the sample and not on the alphabet."""
+
+    table: np.ndarray  #: by state and symbol, for symbols under COLUMNS - 1; -1 where there is none
+    keys: np.ndarray  #: of all other transitions, in order, with a last one that no transition has
+    targets: np.ndarray
+    start: np.ndarray  #: by symbol, the state after it alone
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The next states, or -1 where a state has no transition by the symbol."""
+        to = self.table.ravel()[state * COLUMNS + np.minimum(symbol, COLUMNS - 1)]
+        rare = np.flatnonzero(symbol >= COLUMNS - 1)
+        if len(rare):
+            key = transition_key(state[rare], symbol[rare])
+            at = np.searchsorted(self.keys, key)
+            to[rare] = np.where(self.keys[at] == key, self.targets[at], -1)
+        return to
+
+
+def transition_key(state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    return state.astype(np.int64) << 21 | symbol.astype(np.int64)
+
+
+def automaton(sample: np.ndarray, symbols: int) -> Automaton:
+    """The suffix automaton of a sequence of symbols, which are numbers under `symbols`."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in sample.tolist():
@@ -61,11 +87,16 @@ def automaton(sample: np.ndarray, symbols: int) -> np.ndarray:
                     at = link[at]
                 link[to] = link[new] = copy
         last = new
-    out = np.full((len(moves), symbols), -1, np.int32)
-    for state, row in enumerate(moves):
-        for symbol, to in row.items():
-            out[state, symbol] = to
-    return out
+    state = np.repeat(np.arange(len(moves)), [len(row) for row in moves])
+    symbol, to = (np.array([x for row in moves for x in part(row)], np.int64) for part in (dict.keys, dict.values))
+    table = np.full((len(moves), COLUMNS), -1, np.int32)
+    often = symbol < COLUMNS - 1
+    table[state[often], symbol[often]] = to[often]
+    keys = transition_key(state[~often], symbol[~often])
+    order = np.argsort(keys)
+    start = np.zeros(symbols, np.int32)
+    start[symbol[state == 0]] = to[state == 0]
+    return Automaton(table, np.append(keys[order], np.iinfo(np.int64).max), np.append(to[~often][order], -1).astype(np.int32), start)
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict:
@@ -86,8 +117,9 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         if (normal := _normal(codes, table)[:TEXT_LETTERS]).any():
             samples.setdefault(row["lang"], []).append(np.append(normal, 0))
     joined = {lang: np.concatenate(parts)[:SAMPLE_LETTERS] for lang, parts in samples.items()}
-    alphabet = np.unique(np.concatenate([np.zeros(1, np.uint32), *joined.values()]))
-    symbol = np.full(0x110000, len(alphabet), np.uint8 if len(alphabet) < 255 else np.uint16)  # the last one is in no sample
+    alphabet, uses = np.unique(np.concatenate([np.zeros(1, np.uint32), *joined.values()]), return_counts=True)
+    alphabet = alphabet[np.argsort(-uses, kind="stable")]
+    symbol = np.full(0x110000, len(alphabet), np.min_scalar_type(len(alphabet)))  # the last one is in no sample
     symbol[alphabet] = np.arange(len(alphabet))
     return {
         "symbol": symbol, "languages": list(joined),
@@ -96,9 +128,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     }
 
 
-def count_phrases(moves: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def count_phrases(moves: Automaton, pieces: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Phrases in each row of `pieces` (symbols, longest row first), all parsed in step."""
-    flat, width = moves.ravel(), moves.shape[1]
     state, phrases = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
     alive = len(pieces)
     for i in range(pieces.shape[1]):
@@ -107,10 +138,10 @@ def count_phrases(moves: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) ->
         if not alive:
             break
         symbols = pieces[:alive, i]
-        to = flat[state[:alive] * width + symbols]
+        to = moves.follow(state[:alive], symbols)
         ended = to < 0
         phrases[:alive] += ended
-        state[:alive] = np.where(ended, np.maximum(flat[symbols], 0), to)
+        state[:alive] = np.where(ended, moves.start[symbols], to)
     return phrases
 
 

@@ -289,6 +289,31 @@ def test_letters_of_all_planes_count(spark):
     assert all(r["want"] == r["lang_pred"] for r in language.identify(tests, language.fit_languages(train)).collect())
 
 
+@pytest.mark.parametrize("symbols", [3, 64, 900])
+def test_phrases_are_longest_matches(symbols):
+    rng = np.random.default_rng(symbols)
+    sample, texts = rng.integers(0, symbols, 3000), rng.integers(0, symbols + 1, (20, 60))
+    for i in range(10):
+        texts[i, 7:47] = sample[i * 100:i * 100 + 40]
+    moves = language.automaton(sample, symbols + 1)
+    known = {tuple(sample[i:i + n]) for n in range(1, 61) for i in range(len(sample) - n + 1)}
+    want = []
+    for text in texts.tolist():
+        phrases, begin = 1, 0
+        for i in range(len(text)):
+            if tuple(text[begin:i + 1]) not in known:
+                # A symbol that no sample has ends a phrase and begins none.
+                phrases, begin = phrases + 1, i if text[i] in sample else i + 1
+        want.append(phrases)
+    assert language.count_phrases(moves, texts, np.full(20, 60)).tolist() == want
+
+
+def test_models_do_not_grow_with_the_alphabet():
+    rng = np.random.default_rng(1)
+    few, many = (sum(part.nbytes for part in language.automaton(rng.integers(0, n, 20_000), n + 1)) for n in (40, 8000))
+    assert many < 1.5 * few
+
+
 def test_copies_do_not_fill_a_language_sample(spark):
     rng = random.Random(12)
     texts = [(prose(rng, 50), "xx") for _ in range(3)]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.arrays import text_slices
-from contrail.session import new_work_dir
+from contrail.session import new_work_dir, short_batches
 from contrail.sources.tables import read_table
 
 #: Counters that n-gram frequencies are kept in; only their order of magnitude is used, to put rare ones first.
@@ -30,6 +30,8 @@ COUNTERS, PARTS = 1 << 20, 16
 #: Bits of the filter that says which sets are needed, whatever the number of documents.
 FILTER_WORDS = 1 << 17
 BITMAP, PIVOTS, EARLIER = 4, 24, 3
+#: Bytes of text that a task makes n-grams of at a time; its arrays take some eighty times as much.
+SLICE = 600_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -174,7 +176,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def store(df: DataFrame, name: str) -> DataFrame:
         made[0] += 1
-        df.write.parquet(path := f"{work}/{made[0]}-{name}")
+        with short_batches(spark):
+            df.write.parquet(path := f"{work}/{made[0]}-{name}")
         return spark.read.schema(df.schema).parquet(path)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("mark"))
@@ -184,9 +187,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  "bits": pa.list_(pa.int64()), "wide": pa.list_(pa.int64()), "part": pa.int32(), "counts": pa.binary()}
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            for start, end, data, offsets in text_slices(batch.column(1)):
+            for start, end, data, offsets in text_slices(batch.column(1), SLICE):
                 grams, owner = ngram_sets(data, offsets, words)
-                counts += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+                np.add.at(counts, (grams & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
                 sizes = np.bincount(owner, minlength=end - start)
                 key, check = _keys(grams, sizes)
                 wide = BITMAP << np.ceil(np.log2(np.maximum(sizes * 4 / (BITMAP * 64), 1))).astype(np.int64)
@@ -218,7 +221,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for start, end, data, offsets in text_slices(batch.column(1)):
+            for start, end, data, offsets in text_slices(batch.column(1), SLICE):
                 grams, owner = ngram_sets(data, offsets, words, order.value)
                 sizes = np.bincount(owner, minlength=end - start)
                 key, _ = _keys(grams, sizes)
@@ -268,7 +271,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for batch in batches:
                 mark = batch.column(2).to_numpy()
                 batch = batch.filter(pa.array((needed.value[(mark >> 6) % FILTER_WORDS] >> (mark & 63)) & 1 == 1))
-                for start, end, data, offsets in text_slices(batch.column(1)):
+                for start, end, data, offsets in text_slices(batch.column(1), SLICE):
                     grams, owner = ngram_sets(data, offsets, words)
                     sizes = np.bincount(owner, minlength=end - start)
                     key, _ = _keys(grams, sizes)

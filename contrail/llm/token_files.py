@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.arrays import text_slices
 from contrail.llm.word_ids import WordIds
-from contrail.session import new_work_dir
+from contrail.session import new_work_dir, short_batches
 from contrail.sources.tables import read_table
 
 BLOCK = 128
@@ -139,13 +139,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     Null ids come first; rows with the same id are ordered by a hash of their text.  A null or empty
     text has the end id alone.  An empty table gives a file set without chunks.  Other columns are
-    ignored.  Tasks stream their texts and hold about four megabytes of them at a time.
+    ignored.  Tasks stream their texts and encode about two megabytes of them at a time.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, chunk, first = word_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             texts = batch.column(1).fill_null("")
-            for start, end, _, _ in text_slices(texts, 4_000_000):
+            for start, end, _, _ in text_slices(texts, 2_000_000):
                 ids, ends = encoder.encode(texts.slice(start, end - start))
                 lengths = np.diff(ends)
                 closed = np.full(len(ids) + len(lengths), end_id, np.uint32)
@@ -160,8 +160,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        encode, "shard int, chunk int, first long, doc_ids array<long>, lengths array<int>, payload binary").write.parquet(path)
+    chunks = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        encode, "shard int, chunk int, first long, doc_ids array<long>, lengths array<int>, payload binary")
+    with short_batches(docs.sparkSession):
+        chunks.write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -174,7 +176,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 data, lengths = unpack(row["payload"]).astype("<u4").tobytes(), np.array(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_pydict({

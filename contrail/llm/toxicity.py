@@ -22,6 +22,8 @@ from contrail.sources.tables import read_table
 PASSAGE_WORDS, SIZES, BUCKETS, DIMENSIONS = 8, (3, 4, 5), 1 << 18, 12
 #: Labelled texts that the model is fitted on, at most, for each label, and their characters.
 SAMPLE_TEXTS, SAMPLE_CHARS = 1500, 2_500_000
+#: Bytes of text that a task scores at a time; its arrays take some eighty times as much.
+SCORED = 600_000
 
 
 def passages(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,13 +145,13 @@ def score_texts(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str
         odds, bias = shared.value
         table = letter_table()
         for batch in batches:
-            found = np.zeros(batch.num_rows)
-            for start, _, data, offsets in text_slices(batch.column(text_col)):
+            for start, end, data, offsets in text_slices(batch.column(text_col), SCORED):
+                rows, found = batch.slice(start, end - start), np.zeros(end - start)
                 g, h, owner = passages(data, offsets, table)
                 if len(owner):
                     mean = np.bincount(h, odds[g], len(owner)) / np.maximum(np.bincount(h, minlength=len(owner)), 1)
-                    np.maximum.at(found, start + owner, 1 / (1 + np.exp(-np.clip(mean + bias, -50, 50))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "toxicity"])
+                    np.maximum.at(found, owner, 1 / (1 + np.exp(-np.clip(mean + bias, -50, 50))))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found)], [*rows.schema.names, "toxicity"])
 
     return docs.mapInArrow(score, schema)
 

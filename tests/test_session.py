@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contrail.session import cluster_settings, new_work_dir, shared_root
+import pyarrow as pa
+
+from contrail.session import cluster_settings, new_work_dir, shared_root, short_batches
 
 
 def test_work_dirs_are_new_and_under_the_checkpoint_root(spark):
@@ -17,3 +19,19 @@ def test_cluster_settings_scale_with_slots():
     assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"])
     assert large["spark.sql.adaptive.enabled"] == "true"
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_short_batches_hold_for_their_jobs_only(spark):
+    def longest(rows: int) -> int:
+        def sizes(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+        return spark.range(0, rows, 1, 1).mapInArrow(sizes, "n long").agg({"n": "max"}).first()[0]
+
+    usual = longest(3000)
+    with short_batches(spark, 500):
+        assert longest(3000) == 500
+        with short_batches(spark, 2000):
+            assert longest(3000) == 500
+    assert longest(3000) == usual > 500
